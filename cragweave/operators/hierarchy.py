@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cragweave.operators.joins import maybe_broadcast
 
 
 def ancestor_attributes(rows: DataFrame, depth: int = 2,
@@ -36,14 +35,15 @@ def root_ancestor(rows: DataFrame) -> DataFrame:
 
     The roots are few but each may own a large share of rows, so the join
     key is heavily skewed.  The lookup side is cut to the distinct roots
-    first and broadcast when that measured set is small.
+    first (partial aggregation keeps that shuffle tiny); adaptive execution
+    then broadcasts it after measuring it, or splits the hot partitions of
+    the row side when it must shuffle.
     """
     with_root = rows.withColumn("state_href", F.element_at("hierarchy", 1))
     roots = with_root.select(F.col("state_href").alias("href")).distinct()
     names = (rows.select("href", F.col("name").alias("state_name"))
              .join(roots, "href", "left_semi")
              .withColumnRenamed("href", "_root"))
-    names = maybe_broadcast(names)
     return (with_root.join(names, with_root["state_href"] == names["_root"], "left")
             .drop("_root"))
 

@@ -1,24 +1,24 @@
-"""Join helpers: broadcast only behind a measured size."""
+"""Join helpers.
+
+Data-dependent lookup sides are never broadcast by hint: adaptive execution
+measures each shuffle stage at run time and turns the join into a broadcast
+join only when the measured side is below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``.  An explicit hint is kept
+for tables whose size is fixed by a parameter (per-column bounds, a small
+dimension read from a fixed list), where ``bounded_broadcast`` documents the
+bound.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side (in rows) that is ever shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast a side whose row count is fixed by parameters, not by data.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a big
-    input that will not be broadcast anyway.
+    Callers use it only for such tables: one row per scaled column, one row
+    per bucket of a fixed bucket count, or a fixed dimension list.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when the measured size allows it, else leave the
-    join to a shuffle (sort-merge with adaptive skew splitting)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df)

@@ -15,56 +15,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cragweave.operators.joins import maybe_broadcast
+from cragweave.operators.joins import bounded_broadcast
 
 N_BUCKETS = 64
 
 
-def _long_values(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """(``_c`` output name, ``_v`` double value) for non-null, non-NaN inputs."""
+def _long_values(df: DataFrame, cols: dict[str, str], key: str | None = None) -> DataFrame:
+    """(``key``, ``_c`` output name, ``_v`` double value) for non-null, non-NaN inputs."""
     pairs = F.array(*[F.struct(F.lit(out).alias("_c"), F.col(src).cast("double").alias("_v"))
                       for out, src in cols.items()])
-    return (df.select(F.inline(pairs))
+    keep = [key] if key else []
+    return (df.select(*keep, F.inline(pairs))
             .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
 
 
-def ecdf_table(df: DataFrame, cols: dict[str, str], n_buckets: int = N_BUCKETS) -> DataFrame:
-    """``(_c, _v, _s)``: the exact ECDF of every distinct value of each column."""
-    dist = _long_values(df, cols).groupBy("_c", "_v").agg(F.count("*").alias("_n"))
+def ecdf_table(values: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """``(_c, _v, _s)``: the exact ECDF of every distinct value of each column.
+
+    ``values`` holds ``(_c, _v)`` rows.  Values are first counted per
+    distinct value (partial aggregation before the shuffle).  The distinct
+    values are then cut into ``n_buckets`` range buckets by approximate
+    quantiles; bucket totals give each bucket's offset, and a running sum
+    inside each bucket finishes the count.  No task sorts a whole column.
+    """
+    dist = values.groupBy("_c", "_v").agg(F.count("*").alias("_n"))
     probs = [float(x) for x in np.linspace(0, 1, n_buckets + 1)[1:-1]]
     bounds = dist.groupBy("_c").agg(
         F.percentile_approx("_v", probs, 10_000).alias("_b"),
         F.sum("_n").alias("_tot"))
-    # one row per scaled column: a fixed, tiny broadcast
-    bucketed = dist.join(F.broadcast(bounds), "_c").withColumn(
+    # one row per scaled column
+    bucketed = dist.join(bounded_broadcast(bounds), "_c").withColumn(
         "_bk", F.size(F.filter("_b", lambda b: b < F.col("_v"))))
     totals = bucketed.groupBy("_c", "_bk").agg(F.sum("_n").alias("_bn"))
     offsets = totals.withColumn(
         "_off", F.coalesce(F.sum("_bn").over(
             Window.partitionBy("_c").orderBy("_bk")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # (columns x buckets) rows: fixed by n_buckets, not by the data
+    # columns x buckets rows: fixed by n_buckets, not by the data
     run = Window.partitionBy("_c", "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    return (bucketed.join(F.broadcast(offsets.select("_c", "_bk", "_off")), ["_c", "_bk"])
+    return (bucketed.join(bounded_broadcast(offsets.select("_c", "_bk", "_off")), ["_c", "_bk"])
             .withColumn("_s", (F.sum("_n").over(run) + F.col("_off")) / F.col("_tot"))
             .select("_c", "_v", "_s"))
 
 
-def ecdf_scale(df: DataFrame, cols: dict[str, str], n_buckets: int = N_BUCKETS) -> DataFrame:
+def ecdf_scale(df: DataFrame, cols: dict[str, str], key: str = "href",
+               n_buckets: int = N_BUCKETS) -> DataFrame:
     """Add one percentile column per ``out -> source`` pair of ``cols``.
 
-    Null (and NaN) inputs stay null; the maximum gets 1.0.  The distinct-value
-    table is broadcast back when its measured size allows, else joined by a
-    shuffle on the value.
+    ``key`` must identify rows of ``df``.  All columns are scaled in one
+    pass: the values are unpivoted to ``(key, column, value)``, matched with
+    the distinct-value table (broadcast at run time by adaptive execution
+    when it is small, else a shuffle join with skew splitting), and pivoted
+    back per key.  Null (and NaN) inputs stay null; the maximum gets 1.0.
     """
-    table = maybe_broadcast(ecdf_table(df, cols, n_buckets))
-    out = df
-    for name, src in cols.items():
-        t = table.filter(F.col("_c") == name).select(
-            F.col("_v").alias(f"_v_{name}"), F.col("_s").alias(name))
-        out = (out.join(t, F.col(src).cast("double") == F.col(f"_v_{name}"), "left")
-               .drop(f"_v_{name}"))
-    return out
+    long = _long_values(df, cols, key)
+    table = ecdf_table(long.select("_c", "_v"), n_buckets)
+    scaled = (long.join(table, ["_c", "_v"])
+              .groupBy(key)
+              .agg(*[F.max(F.when(F.col("_c") == name, F.col("_s"))).alias(name) for name in cols]))
+    return df.join(scaled, key, "left")
 
 
 def approx_ecdf_scale(df: DataFrame, cols: dict[str, str], n_points: int = 2000,

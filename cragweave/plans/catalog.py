@@ -1,13 +1,17 @@
 """Jobs that clean the extracted destination records into the catalog.
 
 Each job takes ``(spark, base_dir)``: the folder holding the stored tables.
+Every job starts from the current records (latest ``scraped_at`` per
+``href``) and adds only the columns it returns, so the optimizer reads just
+those columns from Parquet.  The ``*_SQL`` constants state the same results
+in plain SQL over tables registered under their own names; the tests compare
+each job with its statement.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cragweave.functions.parsing import parse_decimal
 from cragweave.operators import cleaning, hierarchy
@@ -16,6 +20,10 @@ from cragweave.operators.scaling import approx_ecdf_scale, ecdf_scale
 from cragweave.session import output_dir
 from cragweave.sources.tables import current_destinations
 
+# Current records in SQL: the latest scrape of each href.
+CURRENT_SQL = ("(SELECT * FROM destinations QUALIFY row_number() OVER "
+               "(PARTITION BY href ORDER BY scraped_at DESC) = 1)")
+
 # Columns of the raw records that the clean catalog needs.
 CATALOG_INPUT_COLUMNS = [
     "href", "name", "is_area", "is_route", "hierarchy", "children_href", "gps_coord",
@@ -30,6 +38,23 @@ def catalog(spark: SparkSession, base_dir: str, extra_columns: list[str] | None
     return cleaning.clean_catalog(current_destinations(spark, base_dir, cols))
 
 
+def scored_rows(spark: SparkSession, base_dir: str, extra_columns: list[str] | None = None,
+                scales: dict[str, str] | None = None) -> DataFrame:
+    """Current rows with casts, type columns, numeric grades, the combined
+    ``grade`` and the requested percentile columns, but without the ancestor
+    joins.  The recommender, search and report jobs start here."""
+    scales = dict(scales or {})
+    scales.setdefault("ratePCTYDS", "rateFloatYDS")
+    scales.setdefault("ratePCTHueco", "rateFloatHueco")
+    cols = ["type", "staraverage", "starvotes", "rateYDS", "rateHueco"] + list(extra_columns or [])
+    df = current_destinations(spark, base_dir, cols)
+    df = cleaning.coerce_catalog_types(df, ["staraverage", "starvotes"])
+    df = cleaning.primary_category(cleaning.expand_type_descriptors(df))
+    df = cleaning.normalize_grades(df)
+    df = ecdf_scale(df, scales)
+    return cleaning.unify_grade_scales(df)
+
+
 def build_clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicate records, add every cleaned column and publish the catalog.
 
@@ -44,63 +69,131 @@ def build_clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ancestor_attributes(spark: SparkSession, base_dir: str, depth: int = 2) -> DataFrame:
+    """Id and name of the ancestor ``depth`` places from the end of each path."""
     cur = current_destinations(spark, base_dir, ["name", "hierarchy"])
     return hierarchy.ancestor_attributes(cur, depth).select("href", "parent_href", "parent_name")
 
 
+ANCESTOR_ATTRIBUTES_SQL = f"""
+WITH cur AS {CURRENT_SQL}
+SELECT c.href,
+       CASE WHEN len(c.hierarchy) >= 2 THEN c.hierarchy[len(c.hierarchy) - 1] END AS parent_href,
+       p.name AS parent_name
+FROM cur c LEFT JOIN cur p
+  ON p.href = CASE WHEN len(c.hierarchy) >= 2 THEN c.hierarchy[len(c.hierarchy) - 1] END
+"""
+
+
 def root_ancestor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-level region id and name of each row."""
     cur = current_destinations(spark, base_dir, ["name", "hierarchy"])
     return hierarchy.root_ancestor(cur).select("href", "state_href", "state_name")
 
 
+ROOT_ANCESTOR_SQL = f"""
+WITH cur AS {CURRENT_SQL}
+SELECT c.href, c.hierarchy[1] AS state_href, p.name AS state_name
+FROM cur c LEFT JOIN cur p ON p.href = c.hierarchy[1]
+"""
+
+
 def inherit_nearest_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest present coordinate from each row up to its top-level ancestor."""
     cur = current_destinations(spark, base_dir, ["hierarchy", "gps_coord"])
     return (hierarchy.inherit_nearest_value(cur, "gps_coord", "gps_coord_inferred")
             .select("href", "gps_coord_inferred"))
 
 
+INHERIT_NEAREST_VALUE_SQL = f"""
+WITH cur AS {CURRENT_SQL},
+steps AS (
+  SELECT c.href, u.pos, u.anc
+  FROM cur c, unnest(c.hierarchy) WITH ORDINALITY AS u(anc, pos)
+),
+found AS (
+  SELECT s.href, arg_max(a.gps_coord, s.pos) AS v
+  FROM steps s JOIN cur a ON a.href = s.anc AND a.gps_coord IS NOT NULL
+  GROUP BY s.href
+)
+SELECT c.href, f.v AS gps_coord_inferred FROM cur c LEFT JOIN found f USING (href)
+"""
+
+
 def tree_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Depth in the tree and number of listed child links."""
     cur = current_destinations(spark, base_dir, ["hierarchy", "children_href"])
     return hierarchy.tree_shape(cur).select("href", "tree_depth", "num_children")
 
 
+TREE_SHAPE_SQL = f"""
+SELECT href, CAST(len(hierarchy) AS INTEGER) AS tree_depth,
+       CAST(coalesce(len(children_href), 0) AS INTEGER) AS num_children
+FROM {CURRENT_SQL}
+"""
+
+
 def expand_type_descriptors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Style flags, pitches, feet and commitment read from the type text."""
     cur = current_destinations(spark, base_dir, ["type"])
     return cleaning.expand_type_descriptors(cur).select(
         "href", *cleaning.FLAG_COLUMNS, "pitches", "feet", "commitment")
 
 
 def coerce_catalog_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric text fields as doubles; unreadable text as null."""
     cur = current_destinations(spark, base_dir, cleaning.NUMERIC_TEXT_COLUMNS)
     return cleaning.coerce_catalog_types(cur).select(
         "href", "page_views", "elevation", "staraverage", "starbest", "starvotes")
 
 
+def _decimal_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$') "
+            f"THEN CAST(trim({c}, ' \t\n\r') AS DOUBLE) END")
+
+
+COERCE_CATALOG_TYPES_SQL = f"""
+SELECT href, {_decimal_sql('page_views')} AS page_views, {_decimal_sql('elevation')} AS elevation,
+       {_decimal_sql('staraverage')} AS staraverage, {_decimal_sql('starbest')} AS starbest,
+       {_decimal_sql('starvotes')} AS starvotes
+FROM {CURRENT_SQL}
+"""
+
+
 def split_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latitude and longitude of each row's inherited coordinate."""
     cur = current_destinations(spark, base_dir, ["hierarchy", "gps_coord"])
     inh = hierarchy.inherit_nearest_value(cur, "gps_coord", "gps_coord_inferred")
     return cleaning.split_coordinates(inh).select("href", "latitude", "longitude")
 
 
 def primary_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One style per row in catalog priority, and one in report order."""
     cur = current_destinations(spark, base_dir, ["type"])
     return (cleaning.primary_category(cleaning.expand_type_descriptors(cur))
             .select("href", "single_climb_type", "max_type"))
 
 
 def normalize_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric difficulty of the YDS and Hueco labels."""
     cur = current_destinations(spark, base_dir, ["rateYDS", "rateHueco"])
     return cleaning.normalize_grades(cur).select("href", "rateFloatYDS", "rateFloatHueco")
 
 
 def extract_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year of the first ascent, read from free text."""
     cur = current_destinations(spark, base_dir, ["fa"])
     return cleaning.extract_years(cur).select("href", "fa_year")
 
 
-def _scale_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+EXTRACT_YEARS_SQL = f"""
+SELECT href, CAST(nullif(regexp_extract(fa, '[0-9]{{4}}', 0), '') AS INTEGER) AS fa_year
+FROM {CURRENT_SQL}
+"""
+
+
+def _scale_inputs(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
     cur = current_destinations(spark, base_dir, ["type", "staraverage", "starvotes",
-                                                 "rateYDS", "rateHueco", "rateZA"])
+                                                 "rateYDS", "rateHueco"] + list(extra or []))
     df = cleaning.coerce_catalog_types(cur, ["staraverage", "starvotes"])
     return cleaning.normalize_grades(cleaning.expand_type_descriptors(df))
 
@@ -123,7 +216,7 @@ def approx_ecdf_scale_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def unify_grade_scales(spark: SparkSession, base_dir: str) -> DataFrame:
     """``grade`` (null-skipping maximum of the YDS and Hueco percentiles) and
     ``grade_mean`` (null-skipping mean of the Hueco and numeric ZA percentiles)."""
-    df = _scale_inputs(spark, base_dir).withColumn("rateFloatZA", parse_decimal("rateZA"))
+    df = _scale_inputs(spark, base_dir, ["rateZA"]).withColumn("rateFloatZA", parse_decimal("rateZA"))
     scales = {"ratePCTYDS": "rateFloatYDS", "ratePCTHueco": "rateFloatHueco",
               "ratePCTZA": "rateFloatZA"}
     df = cleaning.unify_grade_scales(ecdf_scale(df, scales))
@@ -134,18 +227,32 @@ def unify_grade_scales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_graded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows with at least one grade label, with just the label columns."""
     cur = current_destinations(spark, base_dir, ["rateYDS", "rateHueco", "rateFrench", "rateZA"])
     return cleaning.select_graded_rows(cur.drop("scraped_at")).select(
         "href", "rateYDS", "rateHueco", "rateFrench", "rateZA")
 
 
+SELECT_GRADED_ROWS_SQL = f"""
+SELECT href, rateYDS, rateHueco, rateFrench, rateZA FROM {CURRENT_SQL}
+WHERE rateYDS IS NOT NULL OR rateHueco IS NOT NULL OR rateFrench IS NOT NULL OR rateZA IS NOT NULL
+"""
+
+
 def merge_text_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All text sections of a row joined into one document."""
     cur = current_destinations(spark, base_dir,
                                ["description", "getting_there", "protection", "location"])
     return cleaning.merge_text_columns(cur).select("href", "text")
 
 
-def shortlist(cat: DataFrame, min_votes: float = 3) -> DataFrame:
+MERGE_TEXT_COLUMNS_SQL = f"""
+SELECT href, concat_ws(chr(10), description, getting_there, protection, location) AS text
+FROM {CURRENT_SQL}
+"""
+
+
+def shortlist(rows: DataFrame, min_votes: float = 3) -> DataFrame:
     """Rows with ``starvotes >= min_votes`` and their 1-based ``sort_pos``.
 
     The order (votes, stars, feet descending with nulls last, then href) is a
@@ -153,25 +260,44 @@ def shortlist(cat: DataFrame, min_votes: float = 3) -> DataFrame:
     """
     order = [F.desc_nulls_last("starvotes"), F.desc_nulls_last("staraverage"),
              F.desc_nulls_last("feet"), F.asc("href")]
-    return global_position(cat.filter(F.col("starvotes") >= min_votes), order, "sort_pos")
+    return global_position(rows.filter(F.col("starvotes") >= min_votes), order, "sort_pos")
+
+
+def shortlist_rows(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """Current rows with the columns the shortlist sorts on, plus ``extra``."""
+    cur = current_destinations(spark, base_dir, ["staraverage", "starvotes", "type"] + list(extra or []))
+    return cleaning.expand_type_descriptors(
+        cleaning.coerce_catalog_types(cur, ["staraverage", "starvotes"]))
 
 
 def vote_shortlist(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shortlist(catalog(spark, base_dir)).select(
+    """Well-voted routes in vote, star and length order."""
+    return shortlist(shortlist_rows(spark, base_dir)).select(
         "href", "sort_pos", "starvotes", "staraverage", "feet")
 
 
-def top_voted(cat: DataFrame, n: int = 1000) -> DataFrame:
+def top_voted(rows: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` rows with most votes (nulls last, ties by href), ``rank`` 1..n.
 
-    A top-n sort: each task keeps its own best n before one small merge.
+    A top-n sort: each task keeps its own best n before one merge of at most
+    n rows per task, so the final ranking window sees at most n rows.
     """
-    ordered = cat.orderBy(F.desc_nulls_last("starvotes"), F.asc("href")).limit(n)
-    w = Window.orderBy(F.desc_nulls_last("starvotes"), F.asc("href"))
-    return ordered.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.desc_nulls_last("starvotes"), F.asc("href")]
+    from pyspark.sql.window import Window
+    return (rows.orderBy(*order).limit(n)
+            .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
 
 
 def most_voted_origins(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
+    """The ``n`` most voted rows, as recommendation origins."""
     cur = current_destinations(spark, base_dir, ["starvotes"])
     return top_voted(cleaning.coerce_catalog_types(cur, ["starvotes"]), n).select(
         "href", "rank", "starvotes")
+
+
+MOST_VOTED_ORIGINS_SQL = f"""
+WITH c AS (SELECT href, {_decimal_sql('starvotes')} AS starvotes FROM {CURRENT_SQL})
+SELECT href, CAST(rank AS INTEGER) AS rank, starvotes FROM (
+  SELECT href, starvotes, row_number() OVER (ORDER BY starvotes DESC NULLS LAST, href) AS rank FROM c)
+WHERE rank <= 1000
+"""
