@@ -52,3 +52,30 @@ def embeddings_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
         "vec_id", F.col("embedding").cast("array<double>").alias("vec"))
     n = e.agg(F.count("*").alias("n_vec"))
     return e.crossJoin(n)
+
+
+def word_values(spark: SparkSession, base_dir: str, list_name: str) -> list[str]:
+    """The words of a fixed configuration list (stop words), as a Python list.
+
+    Only fixed lists of a few hundred words are read this way; corpus-sized
+    term tables stay DataFrames.
+    """
+    return [r.word for r in word_list(spark, base_dir, list_name).select("word").distinct().collect()]
+
+
+def vocabulary(spark: SparkSession, base_dir: str, list_name: str = "vocab") -> DataFrame:
+    """``(term_id, term)``: the non-blank lines of a one-term-per-line list,
+    numbered from 0 in line order; terms are kept exactly as written.
+
+    The list is a fixed configuration table, so numbering it in one window
+    is bounded by its length.
+    """
+    lines = word_list(spark, base_dir, list_name).filter(~F.col("word").rlike(r"^\s*$"))
+    return lines.select(
+        (F.row_number().over(Window.orderBy("line_no")) - 1).cast("int").alias("term_id"),
+        F.col("word").alias("term"))
+
+
+def row_count(df: DataFrame):
+    """The number of rows of ``df`` as a scalar-subquery column."""
+    return df.select(F.count(F.lit(1))).scalar()
