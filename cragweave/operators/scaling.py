@@ -1,11 +1,10 @@
 """Percentile scaling: each value -> share of non-null values at or below it.
 
 Exact version: values are counted per distinct value (partial aggregation
-before the shuffle), distinct values are cut into range buckets by
-approximate quantiles, bucket totals (a few hundred rows) give each bucket's
-offset, and a running sum inside each bucket finishes the count.  No task
-ever sorts the whole column, and ties share the upper value because the
-running sum covers every copy of a value.
+before the shuffle) and a running sum over the distinct values gives each
+value's share; ties share the upper value because the running sum covers
+every copy of a value.  Approximate version: a fixed-size quantile sketch
+per column, for columns with very many distinct values.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql.window import Window
 
 from cragweave.operators.joins import bounded_broadcast
 
-N_BUCKETS = 64
-
-
 def _long_values(df: DataFrame, cols: dict[str, str], key: str | None = None) -> DataFrame:
     """(``key``, ``_c`` output name, ``_v`` double value) for non-null, non-NaN inputs."""
     pairs = F.array(*[F.struct(F.lit(out).alias("_c"), F.col(src).cast("double").alias("_v"))
@@ -29,37 +25,24 @@ def _long_values(df: DataFrame, cols: dict[str, str], key: str | None = None) ->
             .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
 
 
-def ecdf_table(values: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+def ecdf_table(values: DataFrame) -> DataFrame:
     """``(_c, _v, _s)``: the exact ECDF of every distinct value of each column.
 
     ``values`` holds ``(_c, _v)`` rows.  Values are first counted per
-    distinct value (partial aggregation before the shuffle).  The distinct
-    values are then cut into ``n_buckets`` range buckets by approximate
-    quantiles; bucket totals give each bucket's offset, and a running sum
-    inside each bucket finishes the count.  No task sorts a whole column.
+    distinct value (partial aggregation before the shuffle, so a value held
+    by a third of all rows costs one row per task); the running share is a
+    window over the distinct values of one column.  The columns scaled this
+    way (grades, stars, votes, lengths, pitch counts) have small value
+    domains; columns with very many distinct values use
+    ``approx_ecdf_scale``, whose state is a fixed-size sketch.
     """
     dist = values.groupBy("_c", "_v").agg(F.count("*").alias("_n"))
-    probs = [float(x) for x in np.linspace(0, 1, n_buckets + 1)[1:-1]]
-    bounds = dist.groupBy("_c").agg(
-        F.percentile_approx("_v", probs, 10_000).alias("_b"),
-        F.sum("_n").alias("_tot"))
-    # one row per scaled column
-    bucketed = dist.join(bounded_broadcast(bounds), "_c").withColumn(
-        "_bk", F.size(F.filter("_b", lambda b: b < F.col("_v"))))
-    totals = bucketed.groupBy("_c", "_bk").agg(F.sum("_n").alias("_bn"))
-    offsets = totals.withColumn(
-        "_off", F.coalesce(F.sum("_bn").over(
-            Window.partitionBy("_c").orderBy("_bk")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # columns x buckets rows: fixed by n_buckets, not by the data
-    run = Window.partitionBy("_c", "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    return (bucketed.join(bounded_broadcast(offsets.select("_c", "_bk", "_off")), ["_c", "_bk"])
-            .withColumn("_s", (F.sum("_n").over(run) + F.col("_off")) / F.col("_tot"))
-            .select("_c", "_v", "_s"))
+    run = Window.partitionBy("_c").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("_c")
+    return dist.select("_c", "_v", (F.sum("_n").over(run) / F.sum("_n").over(whole)).alias("_s"))
 
 
-def ecdf_scale(df: DataFrame, cols: dict[str, str], key: str = "href",
-               n_buckets: int = N_BUCKETS) -> DataFrame:
+def ecdf_scale(df: DataFrame, cols: dict[str, str], key: str = "href") -> DataFrame:
     """Add one percentile column per ``out -> source`` pair of ``cols``.
 
     ``key`` must identify rows of ``df``.  All columns are scaled in one
@@ -69,7 +52,7 @@ def ecdf_scale(df: DataFrame, cols: dict[str, str], key: str = "href",
     back per key.  Null (and NaN) inputs stay null; the maximum gets 1.0.
     """
     long = _long_values(df, cols, key)
-    table = ecdf_table(long.select("_c", "_v"), n_buckets)
+    table = ecdf_table(long.select("_c", "_v"))
     scaled = (long.join(table, ["_c", "_v"])
               .groupBy(key)
               .agg(*[F.max(F.when(F.col("_c") == name, F.col("_s"))).alias(name) for name in cols]))

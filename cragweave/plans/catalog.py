@@ -18,6 +18,7 @@ from cragweave.operators import cleaning, hierarchy
 from cragweave.operators.ranking import global_position
 from cragweave.operators.scaling import approx_ecdf_scale, ecdf_scale
 from cragweave.session import output_dir
+from cragweave.sources.sinks import write_table
 from cragweave.sources.tables import current_destinations
 
 # Current records in SQL: the latest scrape of each href.
@@ -63,9 +64,9 @@ def build_clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     is returned.
     """
     path = output_dir(spark, "clean_catalog")
-    (catalog(spark, base_dir).select(*cleaning.CLEAN_CATALOG_COLUMNS)
-     .write.mode("overwrite").partitionBy("state_name").parquet(path))
-    return spark.read.parquet(path).select(*cleaning.CLEAN_CATALOG_COLUMNS)
+    version = write_table(catalog(spark, base_dir).select(*cleaning.CLEAN_CATALOG_COLUMNS),
+                          path, ["state_name"])
+    return spark.read.parquet(version).select(*cleaning.CLEAN_CATALOG_COLUMNS)
 
 
 def ancestor_attributes(spark: SparkSession, base_dir: str, depth: int = 2) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cragweave.operators import hierarchy, text
 from cragweave.plans.catalog import CURRENT_SQL
 from cragweave.session import output_dir
+from cragweave.sources.sinks import new_version_dir
 from cragweave.sources.tables import current_destinations, row_count, vocabulary, word_values
 
 # SQL pieces for the statements below: the vocabulary list and token counts.
@@ -145,9 +146,9 @@ def term_list_io(spark: SparkSession, base_dir: str, path: str | None = None) ->
     is a fixed configuration table); reading splits the whole file on
     newlines, so line positions become ids again without a global window.
     """
-    path = path or output_dir(spark, "vocabulary")
+    path = new_version_dir(path or output_dir(spark, "vocabulary"))
     vocab = vocabulary(spark, base_dir)
-    vocab.orderBy("term_id").select("term").coalesce(1).write.mode("overwrite").text(path)
+    vocab.orderBy("term_id").select("term").coalesce(1).write.mode("errorifexists").text(path)
     return read_term_list(spark, path)
 
 

@@ -79,3 +79,15 @@ def vocabulary(spark: SparkSession, base_dir: str, list_name: str = "vocab") ->
 def row_count(df: DataFrame):
     """The number of rows of ``df`` as a scalar-subquery column."""
     return df.select(F.count(F.lit(1))).scalar()
+
+
+def with_node_vectors(spark: SparkSession, base_dir: str, rows: DataFrame,
+                      key: str = "href", out: str = "vec") -> DataFrame:
+    """Attach each row's latent vector: the stored embedding whose id is the
+    row id modulo the number of stored embeddings (doubles)."""
+    emb = read_table(spark, base_dir, "embeddings").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias(out))
+    n = row_count(emb)
+    return (rows.withColumn("_vid", F.pmod(F.col(key).cast("bigint"), n))
+            .join(emb, F.col("_vid") == F.col("vec_id"), "left")
+            .drop("_vid", "vec_id"))

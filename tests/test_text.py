@@ -78,7 +78,8 @@ def test_term_list_round_trip(spark, small_dir, scratch_dir):
     back = T.term_list_io(spark, small_dir, scratch_dir + "/vocab")
     want = vocabulary(spark, small_dir)
     assert sorted(back.collect()) == sorted(want.collect())
-    lines = open([os.path.join(scratch_dir, "vocab", f) for f in os.listdir(scratch_dir + "/vocab")
+    folder = os.path.join(scratch_dir, "vocab", os.listdir(scratch_dir + "/vocab")[0])
+    lines = open([os.path.join(folder, f) for f in os.listdir(folder)
                   if f.startswith("part-")][0]).read().split("\n")
     assert lines[:3] == [r.term for r in want.orderBy("term_id").limit(3).collect()]
 
