@@ -64,7 +64,11 @@ def drop_words(toks: Column, words: list[str]) -> Column:
 
 
 def bigrams(toks: Column) -> Column:
-    """Consecutive token pairs joined by one space."""
+    """Consecutive token pairs joined by one space.
+
+    ``toks`` should be a column reference: the lambda reads it once per
+    element.
+    """
     pairs = F.transform(toks, lambda t, i: F.when(
         i > 0, F.concat(F.element_at(toks, i), F.lit(" "), t)))
     return F.filter(pairs, lambda p: p.isNotNull())

@@ -24,8 +24,10 @@ def term_counts(docs: DataFrame, text_col: str = "description", key: str = "href
     partitioned by ``key`` (as deduplicated records are): the count then
     needs no shuffle of its own.
     """
-    toks = drop_words(tokens(text_col), stop_words or [])
-    return (docs.select(key, F.explode(unigrams_and_bigrams(toks)).alias("term"))
+    # tokens become a column first: a lambda that refers to an expression
+    # would evaluate it again for every element
+    toks = docs.select(key, drop_words(tokens(text_col), stop_words or []).alias("_t"))
+    return (toks.select(key, F.explode(unigrams_and_bigrams(F.col("_t"))).alias("term"))
             .groupBy(key, "term").agg(F.count("*").alias("n")))
 
 

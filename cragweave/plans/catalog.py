@@ -302,3 +302,40 @@ SELECT href, CAST(rank AS INTEGER) AS rank, starvotes FROM (
   SELECT href, starvotes, row_number() OVER (ORDER BY starvotes DESC NULLS LAST, href) AS rank FROM c)
 WHERE rank <= 1000
 """
+
+
+# Type descriptors in SQL: pieces of the type text split on ', '.
+def _type_sql(t: str = "type") -> str:
+    p = f"string_split({t}, ', ')"
+    flags = ",\n       ".join(f"coalesce(list_contains({p}, '{w}'), false) AS {w.lower()}"
+                              for w in ["Boulder", "Trad", "Sport", "TR", "Aid", "Ice", "Mixed", "Alpine", "Chipped"])
+
+    def last(pat: str) -> str:
+        return f"list_filter({p}, lambda x: regexp_matches(x, '{pat}'))[-1]"
+
+    feet_piece = last("^[0-9]+''")
+    return (f"{flags},\n"
+            f"       CAST(nullif(regexp_extract({last('^[0-9]+ pitch')}, '^([0-9]+) pitch', 1), '') AS DOUBLE) AS pitches,\n"
+            f"       CAST(nullif(regexp_extract({feet_piece}, '^([0-9]+)''', 1), '') AS DOUBLE) AS feet,\n"
+            f"       string_split({last('Grade [IV]+')}, ' ')[-1] AS commitment")
+
+
+EXPAND_TYPE_DESCRIPTORS_SQL = f"SELECT href, {_type_sql()} FROM {CURRENT_SQL}"
+
+PRIMARY_CATEGORY_SQL = f"""
+WITH t AS ({EXPAND_TYPE_DESCRIPTORS_SQL})
+SELECT href,
+       CASE WHEN mixed THEN 'mixed' WHEN ice THEN 'ice' WHEN aid THEN 'aid' WHEN tr THEN 'tr'
+            WHEN alpine THEN 'alpine' WHEN trad THEN 'trad' WHEN sport THEN 'sport'
+            WHEN chipped THEN 'chipped' WHEN boulder THEN 'boulder' END AS single_climb_type,
+       CASE WHEN trad THEN 'trad' WHEN tr THEN 'tr' WHEN sport THEN 'sport' WHEN boulder THEN 'boulder' END AS max_type
+FROM t
+"""
+
+VOTE_SHORTLIST_SQL = f"""
+WITH c AS (SELECT href, {_decimal_sql('starvotes')} AS starvotes, {_decimal_sql('staraverage')} AS staraverage,
+                  {_type_sql()} FROM {CURRENT_SQL})
+SELECT href, row_number() OVER (ORDER BY starvotes DESC NULLS LAST, staraverage DESC NULLS LAST,
+                                feet DESC NULLS LAST, href) AS sort_pos, starvotes, staraverage, feet
+FROM c WHERE starvotes >= 3
+"""

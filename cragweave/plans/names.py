@@ -47,3 +47,29 @@ def generate_names(spark: SparkSession, base_dir: str, per_seed: int = 3, max_le
     known = names.select(F.col("name"), F.lit(True).alias("in_corpus"))
     return (out.join(known, "name", "left")
             .select("seed_id", "name", F.coalesce("in_corpus", F.lit(False)).alias("in_corpus")))
+
+
+CLEAN_NAME_CORPUS_SQL = """
+SELECT DISTINCT trim(regexp_replace(lower(name), ' +', ' ', 'g')) AS name
+FROM (SELECT * FROM destinations QUALIFY row_number() OVER (PARTITION BY href ORDER BY scraped_at DESC) = 1)
+WHERE is_route AND name IS NOT NULL AND regexp_matches(name, '^[A-Za-z0-9 !@#$%^&*_\\-]+$')
+  AND trim(regexp_replace(lower(name), ' +', ' ', 'g')) <> ''
+"""
+
+CHARACTER_VOCABULARY_SQL = f"""
+WITH n AS ({CLEAN_NAME_CORPUS_SQL}),
+c AS (SELECT unnest(string_split(name, '')) AS ch FROM n UNION ALL SELECT chr(10) FROM n),
+g AS (SELECT ch, count(*) AS n FROM c GROUP BY ch)
+SELECT CAST(row_number() OVER (ORDER BY ch COLLATE C) - 1 AS INTEGER) AS char_id, ch AS char, n,
+       (SELECT CAST(sum(length(name) + 1) AS BIGINT) FROM n) AS corpus_length
+FROM g
+"""
+
+NEXT_CHARACTER_MODEL_SQL = f"""
+WITH n AS ({CLEAN_NAME_CORPUS_SQL}),
+s AS (SELECT repeat(chr(10), 3) || name || chr(10) AS s FROM n),
+i AS (SELECT s, unnest(range(4, length(s) + 1)) AS i FROM s),
+c AS (SELECT substr(s, i - 3, 3) AS context, substr(s, i, 1) AS next_char, count(*) AS count FROM i GROUP BY ALL),
+p AS (SELECT *, count / sum(count) OVER (PARTITION BY context) AS p FROM c)
+SELECT context, next_char, count, p, pow(p, 1 / 0.8) / sum(pow(p, 1 / 0.8)) OVER (PARTITION BY context) AS q FROM p
+"""

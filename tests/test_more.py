@@ -161,3 +161,21 @@ def test_page_store_keeps_latest_good(spark):
     got = page_store(df).collect()
     assert len(got) == 1 and got[0].href == "a" and got[0].html == "<p>1</p>"
     assert got[0].n_fetches == 3 and got[0].last_status == 200
+
+
+def test_block_answers_match_brute_force(spark, small_dir):
+    from pyspark.sql.window import Window
+
+    from cragweave.plans import search as S
+    fast = sorted((r.query_id, r.rank, r.href, round(r.score, 6))
+                  for r in S.answer_search_requests(spark, small_dir).collect())
+    scored = S._blended(spark, small_dir)
+    qs = S._query_states(spark, small_dir)
+    in_state = (qs.join(S._state_names(spark, small_dir), "state_name").select("query_id", "href")
+                .withColumn("_in", F.lit(True)).distinct())
+    named = qs.select("query_id").distinct().withColumn("_named", F.lit(True))
+    allowed = (scored.join(named, "query_id", "left").join(in_state, ["query_id", "href"], "left")
+               .filter(F.col("_named").isNull() | F.col("_in").isNotNull()))
+    w = Window.partitionBy("query_id").orderBy(F.bround("score", 9).desc(), F.col("href"))
+    slow = allowed.withColumn("rank", F.row_number().over(w)).filter("rank <= 10")
+    assert fast == sorted((r.query_id, r.rank, r.href, round(r.score, 6)) for r in slow.collect())
