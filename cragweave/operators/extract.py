@@ -92,32 +92,57 @@ def link_edges(parsed: DataFrame) -> DataFrame:
             .select("parent", F.col("pos").cast("int"), trailing_digits(F.col("_a.href")).alias("child")))
 
 
-def headers(parsed: DataFrame) -> DataFrame:
+def _last(arr: str, key_field: str, key, value_field: str) -> Column:
+    """Value of the last element of ``arr`` whose ``key_field`` equals ``key``."""
+    hit = F.filter(arr, lambda x: x[key_field] == F.lit(key))
+    return F.try_element_at(hit, F.lit(-1))[value_field]
+
+
+def header_columns() -> dict[str, Column]:
     name = strip(F.substring_index(F.col("h1"), NBSP, 1))
-    return parsed.select("href", name.alias("name")).join(
-        parsed.select("href", "img_src", "img_height", "img_width"), "href").withColumn(
-        "nickname", ascii_nickname("name", "href"))
+    return {"name": name, "nickname": ascii_nickname(name, "href"),
+            "img_src": F.col("img_src"), "img_height": F.col("img_height"), "img_width": F.col("img_width")}
 
 
-def facts(parsed: DataFrame) -> DataFrame:
-    """One column per fact label; the last row of a repeated label wins."""
-    rows = parsed.select("href", F.posexplode("box_rows").alias("pos", "row"))
-    labelled = F.lit(False)
-    for lab in FACT_LABELS:
-        labelled = labelled | F.col("row").contains(lab)
+def headers(parsed: DataFrame) -> DataFrame:
+    return parsed.select("href", *[c.alias(k) for k, c in header_columns().items()])
+
+
+def _fact_pairs(parsed: DataFrame) -> DataFrame:
+    """Adds ``_kv``: the fact rows as (key, value), in page order."""
     sep = ":" + NBSP
-    kv = (rows.filter(labelled & F.col("row").contains(sep))
-          .select("href", "pos",
-                  F.lower(F.regexp_replace(strip(F.substring_index("row", sep, 1)), " ", "_")).alias("key"),
-                  strip(F.expr(f"substr(row, instr(row, '{sep}') + 2)")).alias("value")))
-    kv = kv.filter(F.col("key").isin(*FACT_KEYS))
-    wide = kv.groupBy("href").pivot("key", FACT_KEYS).agg(F.max_by("value", "pos"))
-    pair = F.regexp_extract("location", r"-?\d+(?:\.\d+)?,\s?-?\d+(?:\.\d+)?", 0)
-    return wide.select(
-        "href", F.when(pair != "", pair).alias("gps_coord"),
-        F.regexp_replace("page_views", ",", "").alias("page_views"), _year_or_text(F.col("fa")).alias("fa"),
-        "type", F.regexp_replace("elevation", ",", "").alias("elevation"), "season",
-        _year_or_text(F.col("submitted_by")).alias("submitted_by"))
+
+    def labelled(r):
+        out = F.lit(False)
+        for lab in FACT_LABELS:
+            out = out | r.contains(lab)
+        return out
+
+    rows = F.filter(F.coalesce("box_rows", F.array().cast("array<string>")),
+                    lambda r: labelled(r) & r.contains(sep))
+    kv = F.transform(rows, lambda r: F.struct(
+        F.lower(F.regexp_replace(strip(F.substring_index(r, sep, 1)), " ", "_")).alias("k"),
+        strip(F.regexp_extract(r, "(?s)^.*?" + sep + "(.*)$", 1)).alias("v")))
+    return parsed.withColumn("_kv", kv)
+
+
+def fact_columns() -> dict[str, Column]:
+    """Fact columns from ``_kv``; the last row of a repeated label wins."""
+    v = {k: _last("_kv", "k", k, "v") for k in FACT_KEYS}
+    pair = F.regexp_extract(v["location"], r"-?\d+(?:\.\d+)?,\s?-?\d+(?:\.\d+)?", 0)
+    return {
+        "gps_coord": F.when(pair != "", pair),
+        "page_views": F.regexp_replace(v["page_views"], ",", ""),
+        "fa": _year_or_text(v["fa"]),
+        "type": v["type"],
+        "elevation": F.regexp_replace(v["elevation"], ",", ""),
+        "season": v["season"],
+        "submitted_by": _year_or_text(v["submitted_by"]),
+    }
+
+
+def facts(parsed: DataFrame) -> DataFrame:
+    return _fact_pairs(parsed).select("href", *[c.alias(k) for k, c in fact_columns().items()])
 
 
 def _year_or_text(c: Column) -> Column:
@@ -126,47 +151,63 @@ def _year_or_text(c: Column) -> Column:
     return F.coalesce(F.when(y != "", y), c)
 
 
+def section_columns() -> dict[str, Column]:
+    secs = F.transform(F.coalesce("sections", F.array().cast("array<struct<heading:string,body:string>>")),
+                       lambda x: F.struct(strip(x["heading"]).alias("heading"), x["body"].alias("body")))
+    std = list(SECTION_COLUMNS)
+    out = {col: F.try_element_at(F.filter(secs, lambda x: x["heading"] == F.lit(h)), F.lit(-1))["body"]
+           for h, col in SECTION_COLUMNS.items()}
+    extra = F.array_join(F.transform(F.filter(secs, lambda x: ~x["heading"].isin(*std)), lambda x: x["body"]), "\n")
+    out["description"] = F.concat(F.coalesce(out["description"], F.lit("")), F.coalesce(extra, F.lit("")))
+    return out
+
+
 def sections(parsed: DataFrame) -> DataFrame:
-    s = parsed.select("href", F.posexplode("sections").alias("pos", "_s")).select(
-        "href", "pos", strip(F.col("_s.heading")).alias("heading"), F.col("_s.body").alias("body"))
-    std = s.filter(F.col("heading").isin(*SECTION_COLUMNS))
-    wide = std.groupBy("href").pivot("heading", list(SECTION_COLUMNS)).agg(F.max_by("body", "pos"))
-    for h, c in SECTION_COLUMNS.items():
-        wide = wide.withColumnRenamed(h, c)
-    extra = (s.filter(~F.col("heading").isin(*SECTION_COLUMNS))
-             .groupBy("href").agg(F.sort_array(F.collect_list(F.struct("pos", "body"))).alias("_x"))
-             .select("href", F.array_join(F.transform("_x", lambda x: x["body"]), "\n").alias("_extra")))
-    base = parsed.select("href")
-    return (base.join(wide, "href", "left").join(extra, "href", "left")
-            .select("href", F.concat(F.coalesce("description", F.lit("")), F.coalesce("_extra", F.lit("")))
-                    .alias("description"), "getting_there", "protection", "location"))
+    cols = section_columns()
+    return parsed.select("href", *[cols[c].alias(c) for c in ["description", "getting_there", "protection",
+                                                              "location"]])
 
 
-def breadcrumbs(parsed: DataFrame) -> DataFrame:
+def breadcrumb_column() -> Column:
     ids = F.transform(F.coalesce("crumbs", F.array().cast("array<string>")), lambda h: trailing_digits(h))
     tail = F.when(F.size(ids) > 1, F.slice(ids, 2, F.size(ids) - 1)).otherwise(F.array().cast("array<string>"))
-    return parsed.select("href", F.array_append(tail, F.col("href")).alias("hierarchy"))
+    return F.array_append(tail, F.col("href"))
 
 
-def grade_labels(parsed: DataFrame) -> DataFrame:
+def breadcrumbs(parsed: DataFrame) -> DataFrame:
+    return parsed.select("href", breadcrumb_column().alias("hierarchy"))
+
+
+def child_column() -> Column:
+    """Child ids of an area page's counted links, in link order."""
+    counted = F.filter(F.coalesce("nav_links", F.array().cast("array<struct<text:string,href:string>>")),
+                       lambda a: (a["text"] != "") & a["href"].contains("/v/")
+                       & trailing_digits(a["href"]).isNotNull())
+    return F.transform(counted, lambda a: trailing_digits(a["href"]))
+
+
+def grade_columns() -> dict[str, Column]:
     sep = ":" + NBSP
-    spans = (parsed.select("href", F.posexplode("h3_spans").alias("pos", "span"))
-             .filter(F.col("span").contains(sep))
-             .select("href", "pos", F.substring_index("span", sep, 1).alias("system"),
-                     F.expr(f"substr(span, instr(span, '{sep}') + 2)").alias("label"))
-             .filter(F.col("system").isin(*GRADE_SYSTEMS)))
-    wide = spans.groupBy("href").pivot("system", list(GRADE_SYSTEMS)).agg(F.max_by("label", "pos"))
-    for s, c in GRADE_SYSTEMS.items():
-        wide = wide.withColumnRenamed(s, c)
-    return (parsed.select("href", strip(F.col("h3_rest")).alias("protect_rate"))
-            .join(wide, "href", "left"))
+    spans = F.transform(F.filter(F.coalesce("h3_spans", F.array().cast("array<string>")),
+                                 lambda x: x.contains(sep)),
+                        lambda x: F.struct(F.substring_index(x, sep, 1).alias("k"),
+                                           F.regexp_extract(x, "(?s)^.*?" + sep + "(.*)$", 1).alias("v")))
+    out = {col: F.try_element_at(F.filter(spans, lambda x: x["k"] == F.lit(sys_)), F.lit(-1))["v"]
+           for sys_, col in GRADE_SYSTEMS.items()}
+    out["protect_rate"] = strip(F.col("h3_rest"))
+    return out
+
+
+def grade_labels(parsed: DataFrame) -> DataFrame:
+    return parsed.select("href", *[c.alias(k) for k, c in grade_columns().items()])
+
+
+def rating_columns() -> dict[str, Column]:
+    return {c: _last("star_meta", "prop", c[len("star"):], "content") for c in STAR_COLUMNS}
 
 
 def rating_metadata(parsed: DataFrame) -> DataFrame:
-    m = parsed.select("href", F.posexplode("star_meta").alias("pos", "_m")).select(
-        "href", "pos", F.concat(F.lit("star"), F.col("_m.prop")).alias("k"), F.col("_m.content").alias("v"))
-    wide = m.groupBy("href").pivot("k", STAR_COLUMNS).agg(F.max_by("v", "pos"))
-    return parsed.select("href").join(wide, "href", "left")
+    return parsed.select("href", *[c.alias(k) for k, c in rating_columns().items()])
 
 
 def activity_blocks(parsed: DataFrame) -> DataFrame:

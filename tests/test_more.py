@@ -179,3 +179,14 @@ def test_block_answers_match_brute_force(spark, small_dir):
     w = Window.partitionBy("query_id").orderBy(F.bround("score", 9).desc(), F.col("href"))
     slow = allowed.withColumn("rank", F.row_number().over(w)).filter("rank <= 10")
     assert fast == sorted((r.query_id, r.rank, r.href, round(r.score, 6)) for r in slow.collect())
+
+
+def test_csv_round_trip(spark, scratch_dir):
+    from cragweave.plans.publish import CSV_OPTIONS, read_typed_csv
+    # made-up rows with commas, quotes, newlines, empty text and nulls
+    rows = [("1", 'say "hi", ok', 1.5, True, "a\nb"), ("2", "", None, None, None), ("3", None, 1e-5, False, ",")]
+    df = spark.createDataFrame(rows, "href string, dest_name string, grade double, boulder boolean, keyword string")
+    path = scratch_dir + "/csv"
+    df.write.options(**CSV_OPTIONS).csv(path)
+    back = read_typed_csv(spark, path, {"grade": "double", "boulder": "boolean"})
+    assert sorted(back.collect()) == sorted(df.collect())
