@@ -91,3 +91,20 @@ def with_node_vectors(spark: SparkSession, base_dir: str, rows: DataFrame,
     return (rows.withColumn("_vid", F.pmod(F.col(key).cast("bigint"), n))
             .join(emb, F.col("_vid") == F.col("vec_id"), "left")
             .drop("_vid", "vec_id"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it as a checkpoint in the shared folder.
+
+    For fitted tables that several branches of a job read: without it each
+    branch would recompute (and re-read) the inputs, since branches that
+    prune different columns cannot share shuffle output.  The rows are
+    cached while the checkpoint is written (so they are computed once), and
+    the cache is dropped afterwards; the checkpoint survives executor loss
+    and keeps the table's partitioning.
+    """
+    from pyspark import StorageLevel
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
