@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cragweave.operators.ranking import global_prefix_sum
+from cragweave.sources.tables import materialize
 
 # Characters a usable name may hold besides ASCII letters, digits and spaces.
 NAME_PATTERN = r"^[A-Za-z0-9 !@#$%^&*_\-]+$"
@@ -112,5 +113,5 @@ def sample_names(model: DataFrame, seeds: DataFrame, order: int = 3, max_len: in
                 F.when(F.col("_c") == "\n", F.col("text")).otherwise(F.concat("text", "_c"))).alias("text"),
             (F.col("_done") | (F.col("_c") == "\n")).alias("_done"))
         if step % 10 == 9:
-            cur = cur.checkpoint(eager=True)
+            cur = materialize(cur)
     return cur.select("seed_id", F.col("text").alias("name"))
