@@ -190,3 +190,22 @@ def test_csv_round_trip(spark, scratch_dir):
     df.write.options(**CSV_OPTIONS).csv(path)
     back = read_typed_csv(spark, path, {"grade": "double", "boulder": "boolean"})
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_blended_search_blocks_match_join(spark, small_dir):
+    from pyspark.sql.window import Window
+
+    from cragweave.plans import search as S
+    fast = sorted((r.query_id, r.href, r.rank, round(r.score, 6)) for r in S.blended_search(spark, small_dir).collect())
+    w = Window.partitionBy("query_id").orderBy(F.bround("score", 9).desc(), F.col("href"))
+    slow = S._blended(spark, small_dir).withColumn("rank", F.row_number().over(w))
+    assert fast == sorted((r.query_id, r.href, r.rank, round(r.score, 6)) for r in slow.collect())
+
+
+def test_block_dot_products_match_numpy(spark):
+    from cragweave.operators.search import block_dot_products
+    docs = spark.createDataFrame([(str(i), [float(i), 1.0, -1.0]) for i in range(7)], "href string, vec array<double>")
+    qs = spark.createDataFrame([(1, [1.0, 0.0, 2.0]), (2, [0.5, 0.5, 0.5])], "query_id bigint, qvec array<double>")
+    got = {(r.query_id, r.href): r.score for r in block_dot_products(docs, qs, n_blocks=3).collect()}
+    assert len(got) == 14
+    assert got[(1, "3")] == pytest.approx(3.0 - 2.0) and got[(2, "6")] == pytest.approx(3.0)
