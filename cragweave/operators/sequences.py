@@ -43,9 +43,14 @@ def char_vocabulary(names: DataFrame) -> DataFrame:
                          F.col("ch").alias("char"), "n", length.cast("bigint").alias("corpus_length"))
 
 
-def windows(names: DataFrame, vocab: DataFrame, length: int = 24, stride: int = 3) -> DataFrame:
+def windows(names: DataFrame, vocab: DataFrame, length: int = 24, stride: int = 3,
+            shifted_targets: bool = False) -> DataFrame:
     """``(offset, context, target)`` over the newline-joined sorted corpus.
 
+    ``target`` is the id of the character after the window, or with
+    ``shifted_targets`` the ids of the window moved on by one character
+    (the preset of length 25 and stride 25 uses this form).
+
     Each character at corpus position p belongs to the windows starting at
     the stride multiples in [p - length, p]; it is sent to each of them and
     every window collects its ``length + 1`` characters.
@@ -62,8 +67,8 @@ def windows(names: DataFrame, vocab: DataFrame, length: int = 24, stride: int =
     member = member.filter((F.col("_w") * stride <= F.col("p")) & (F.col("_w") * stride + length + 1 <= total))
     grouped = (member.groupBy("_w").agg(F.sort_array(F.collect_list(F.struct("p", "char_id"))).alias("_c"))
                .select((F.col("_w") * stride).alias("offset"), F.transform("_c", lambda c: c["char_id"]).alias("_ids")))
-    return grouped.select("offset", F.slice("_ids", 1, length).alias("context"),
-                          F.element_at("_ids", length + 1).alias("target"))
+    target = F.slice("_ids", 2, length) if shifted_targets else F.element_at("_ids", length + 1)
+    return grouped.select("offset", F.slice("_ids", 1, length).alias("context"), target.alias("target"))
 
 
 def next_char_counts(names: DataFrame, order: int = 3, temperature: float = 0.8) -> DataFrame:

@@ -84,20 +84,33 @@ def query_idf(vocab: DataFrame, counts: DataFrame, n_docs: Column) -> DataFrame:
                     .alias("idf")))
 
 
-def ranked_terms(weights: DataFrame, docs: DataFrame, key: str = "href", top: int = 20,
-                 sep: str = "  ") -> DataFrame:
+def ranked_terms(weights: DataFrame, docs: DataFrame, key: str = "href", top: int | None = 20,
+                 sep: str = "  ", ties_descending: bool = True) -> DataFrame:
     """``(key, tokens, keyword)`` for every row of ``docs``.
 
-    ``tokens``: terms by weight descending, ties by term descending;
-    ``keyword``: the first ``top`` joined by ``sep`` ('' when none).  A
-    document's list is bounded by the vocabulary size.
+    ``tokens``: terms by weight descending, ties by term descending (or
+    ascending); ``keyword``: the first ``top`` (all when None) joined by
+    ``sep`` ('' when none).  A document's list is bounded by the vocabulary
+    size.
     """
+    if ties_descending:
+        entry = F.struct("weight", "term")
+    else:
+        entry = F.struct("weight", F.struct(F.lit(0).alias("_"), "term").alias("_t"))
     lists = (weights.groupBy(key)
-             .agg(F.sort_array(F.collect_list(F.struct("weight", "term")), False).alias("_wt")))
+             .agg(F.sort_array(F.collect_list(entry), False).alias("_wt")))
+    if not ties_descending:
+        lists = lists.select(key, F.array_sort(
+            "_wt", lambda a, b: F.when(a["weight"] > b["weight"], -1).when(a["weight"] < b["weight"], 1)
+            .when(a["_t"]["term"] < b["_t"]["term"], -1).when(a["_t"]["term"] > b["_t"]["term"], 1)
+            .otherwise(0)).alias("_wt"))
+        lists = lists.select(key, F.transform("_wt", lambda s: F.struct(s["weight"].alias("weight"),
+                                                                        s["_t"]["term"].alias("term"))).alias("_wt"))
     toks = F.coalesce(F.transform("_wt", lambda s: s["term"]), F.array().cast("array<string>"))
+    chosen = F.col("tokens") if top is None else F.slice("tokens", 1, top)
     return (docs.select(key).join(lists, key, "left")
             .select(key, toks.alias("tokens"))
-            .withColumn("keyword", F.array_join(F.slice("tokens", 1, top), sep)))
+            .withColumn("keyword", F.array_join(chosen, sep)))
 
 
 def blend_sparse(weights: DataFrame, parents: DataFrame, own_weight: float = 1.618,

@@ -209,3 +209,21 @@ def test_block_dot_products_match_numpy(spark):
     got = {(r.query_id, r.href): r.score for r in block_dot_products(docs, qs, n_blocks=3).collect()}
     assert len(got) == 14
     assert got[(1, "3")] == pytest.approx(3.0 - 2.0) and got[(2, "6")] == pytest.approx(3.0)
+
+
+def test_keyword_variant_all_terms_ascending_ties(spark):
+    w = spark.createDataFrame([("1", "crack", 0.5), ("1", "roof", 0.5), ("1", "slab", 0.7)],
+                              "href string, term string, weight double")
+    docs = spark.createDataFrame([("1",)], "href string")
+    r = text.ranked_terms(w, docs, top=None, sep=" ", ties_descending=False).first()
+    assert r.tokens == ["slab", "crack", "roof"] and r.keyword == "slab crack roof"
+
+
+def test_shifted_target_windows(spark):
+    names = spark.createDataFrame([("abcd",), ("efg",)], "name string")
+    vocab = sequences.char_vocabulary(names)
+    ids = {r.char: r.char_id for r in vocab.collect()}
+    # the corpus "abcd\nefg\n" has 9 characters: windows of 3 plus one need s + 3 < 9
+    w = sequences.windows(names, vocab, 3, 3, shifted_targets=True).orderBy("offset").collect()
+    assert [r.offset for r in w] == [0, 3]
+    assert w[0].context == [ids["a"], ids["b"], ids["c"]] and w[0].target == [ids["b"], ids["c"], ids["d"]]
