@@ -213,15 +213,14 @@ def _block_scorer(weights: dict[str, float], chunk: int = 256):
             for name, w in weights.items():
                 total += np.nan_to_num(terms[name] * float(w), nan=0.0)
             rounded = np.round(total, 9)
-            keep = o["_keep"].to_numpy(dtype=int)
             n = rounded.shape[1]
-            for i in range(rounded.shape[0]):
-                k = min(keep[i], n)
-                thr = np.partition(rounded[i], n - k)[n - k]
-                idx = np.nonzero(rounded[i] >= thr)[0]
-                out_o.append(np.full(len(idx), oids[s + i], dtype=object))
-                out_h.append(hrefs[idx])
-                out_s.append(total[i, idx])
+            keep = np.minimum(o["_keep"].to_numpy(dtype=int), n)
+            desc = -np.sort(-rounded, axis=1)
+            thr = desc[np.arange(len(keep)), keep - 1]
+            oi, ci = np.nonzero(rounded >= thr[:, None])
+            out_o.append(oids[s + oi])
+            out_h.append(hrefs[ci])
+            out_s.append(total[oi, ci])
         if not out_o:
             return empty
         return pd.DataFrame({"origin_href": np.concatenate(out_o), "href": np.concatenate(out_h),
