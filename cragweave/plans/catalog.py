@@ -339,3 +339,35 @@ SELECT href, row_number() OVER (ORDER BY starvotes DESC NULLS LAST, staraverage
                                 feet DESC NULLS LAST, href) AS sort_pos, starvotes, staraverage, feet
 FROM c WHERE starvotes >= 3
 """
+
+
+def _grade_sql(c: str) -> str:
+    """Numeric difficulty of a grade label in SQL (the rules of ``grade_to_number``)."""
+    r = f"(CASE WHEN starts_with({c}, 'V') THEN substr({c}, 2) WHEN starts_with({c}, '5.') THEN substr({c}, 3) ELSE {c} END)"
+    dec = "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
+
+    def num(x: str) -> str:
+        return f"(CASE WHEN regexp_matches({x}, {dec}) THEN CAST(trim({x}) AS DOUBLE) END)"
+
+    def count(ch: str) -> str:
+        return f"(length({r}) - length(replace({r}, '{ch}', '')))"
+
+    letters = (f"(({count('a')} * -0.5 + {count('b')} * -0.25 + {count('c')} * 0.25 + {count('d')} * 0.5)"
+               f" / ({count('a')} + {count('b')} + {count('c')} + {count('d')}))")
+    by_letter = f"({num(f'regexp_replace({r}, ' + chr(39) + '^[abcd/]+|[abcd/]+$' + chr(39) + ', ' + chr(39) + chr(39) + ', ' + chr(39) + 'g' + chr(39) + ')')} + {letters})"
+    by_sign = f"({num(f'substr({r}, 1, length({r}) - 1)')} + CASE WHEN ends_with({r}, '+') THEN 0.5 ELSE -0.5 END)"
+    nums = f"regexp_extract_all({r}, '[0-9]+')"
+    by_range = f"((CAST({nums}[1] AS DOUBLE) + CAST({nums}[2] AS DOUBLE)) / 2.0)"
+    plain = num(f"regexp_replace({r}, '^[+\\-/]+|[+\\-/]+$', '', 'g')")
+    core = (f"CASE WHEN regexp_matches({r}, '[abcd]$') THEN {by_letter} "
+            f"WHEN regexp_matches({r}, '[+-]$') THEN {by_sign} "
+            f"WHEN regexp_matches({r}, '[0-9]+[- ]+[0-9]+') THEN {by_range} "
+            f"WHEN regexp_matches({r}, '[0-9]') THEN {plain} END")
+    return (f"(CASE WHEN {c} IS NULL THEN NULL WHEN {r} IN ('-easy', '3rd', '4th', 'Easy 5th') THEN 0.0 "
+            f"ELSE 1.0 + ({core}) END)")
+
+
+NORMALIZE_GRADES_SQL = f"""
+SELECT href, {_grade_sql('rateYDS')} AS rateFloatYDS, {_grade_sql('rateHueco')} AS rateFloatHueco
+FROM {CURRENT_SQL}
+"""

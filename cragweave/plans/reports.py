@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cragweave.operators import cleaning, hierarchy, reports
 from cragweave.operators.ranking import global_position
+from cragweave.plans import catalog as cat
 from cragweave.plans.catalog import CURRENT_SQL, scored_rows, shortlist, shortlist_rows
 from cragweave.plans.text import keywords
 from cragweave.sources.tables import current_destinations, read_table, vocabulary
@@ -106,3 +107,30 @@ def word_index(spark: SparkSession, base_dir: str) -> DataFrame:
     empty = (vocab.join(listed.select("term").distinct(), "term", "left_anti")
              .select("term", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("href")))
     return listed.select("term", "pos", "href").unionByName(empty)
+
+
+# Histograms and the median in SQL, over the numeric grades.
+HALF_STEP_HISTOGRAM_SQL = f"""
+WITH g AS ({cat.NORMALIZE_GRADES_SQL}),
+b AS (SELECT href, rateFloatYDS AS v,
+             CAST(least(greatest(ceil((rateFloatYDS - 5.0) / 0.5 - 0.5), 0), 19) AS INTEGER) AS i
+      FROM g WHERE rateFloatYDS IS NOT NULL)
+SELECT '5.' || CAST(4 + i // 2 AS VARCHAR) || CASE WHEN i % 2 = 1 THEN '+' ELSE '' END AS label,
+       count(DISTINCT href) AS n, avg(v) AS mean_grade
+FROM b GROUP BY i
+"""
+
+WHOLE_STEP_HISTOGRAM_SQL = f"""
+WITH g AS ({cat.NORMALIZE_GRADES_SQL}),
+b AS (SELECT href, rateFloatHueco AS v,
+             CAST(least(greatest(ceil((rateFloatHueco - 1.0) / 1.0 - 0.5), 0), 15) AS INTEGER) AS i
+      FROM g WHERE rateFloatHueco IS NOT NULL)
+SELECT 'V' || CAST(i AS VARCHAR) AS label, count(DISTINCT href) AS n, avg(v) AS mean_grade
+FROM b GROUP BY i
+"""
+
+MEDIAN_GRADE_SQL = f"""
+WITH g AS ({cat.NORMALIZE_GRADES_SQL})
+SELECT median(v) AS median FROM (SELECT rateFloatYDS AS v FROM g UNION ALL SELECT rateFloatHueco FROM g)
+WHERE v IS NOT NULL
+"""
