@@ -227,3 +227,25 @@ def test_shifted_target_windows(spark):
     w = sequences.windows(names, vocab, 3, 3, shifted_targets=True).orderBy("offset").collect()
     assert [r.offset for r in w] == [0, 3]
     assert w[0].context == [ids["a"], ids["b"], ids["c"]] and w[0].target == [ids["b"], ids["c"], ids["d"]]
+
+
+@pytest.mark.parametrize("job", ["training_windows", "ecdf_scale_job", "word_index", "recommend_top_k"])
+def test_results_do_not_depend_on_partitioning(spark, small_dir, job):
+    from cragweave.plans import catalog as C
+    from cragweave.plans import names, recommend
+    f = {"training_windows": names.training_windows, "ecdf_scale_job": C.ecdf_scale_job,
+         "word_index": R.word_index, "recommend_top_k": recommend.recommend_top_k}[job]
+    def rows():
+        # floats to nine places: matrix products sum in an order that depends on block shape
+        return sorted(str(tuple(round(v, 9) if isinstance(v, float) else v for v in r))
+                      for r in f(spark, small_dir).collect())
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = rows()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
