@@ -19,7 +19,7 @@ from cragweave.operators.ranking import global_position
 from cragweave.operators.scaling import approx_ecdf_scale, ecdf_scale
 from cragweave.session import output_dir
 from cragweave.sources.sinks import write_table
-from cragweave.sources.tables import current_destinations
+from cragweave.sources.tables import current_destinations, materialize
 
 # Current records in SQL: the latest scrape of each href.
 CURRENT_SQL = ("(SELECT * FROM destinations QUALIFY row_number() OVER "
@@ -36,7 +36,9 @@ CATALOG_INPUT_COLUMNS = [
 def catalog(spark: SparkSession, base_dir: str, extra_columns: list[str] | None = None) -> DataFrame:
     """The clean catalog over current rows, as a lazy plan (all columns kept)."""
     cols = CATALOG_INPUT_COLUMNS + [c for c in (extra_columns or []) if c not in CATALOG_INPUT_COLUMNS]
-    return cleaning.clean_catalog(current_destinations(spark, base_dir, cols))
+    # the current rows feed the inheritance, scaling and root lookups: read and
+    # deduplicate them once
+    return cleaning.clean_catalog(materialize(current_destinations(spark, base_dir, cols)))
 
 
 def scored_rows(spark: SparkSession, base_dir: str, extra_columns: list[str] | None = None,
