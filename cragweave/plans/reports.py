@@ -66,27 +66,50 @@ def _shortlist(spark: SparkSession, base_dir: str, extra: list[str] | None = Non
     return shortlist(shortlist_rows(spark, base_dir, extra))
 
 
-def category_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each style's shortlisted ids in shortlist order."""
-    s = cleaning.primary_category(_shortlist(spark, base_dir)).filter(
-        F.col("single_climb_type").isNotNull())
+def category_index_of(short: DataFrame) -> DataFrame:
+    """Style index from shortlisted rows with ``single_climb_type`` and ``sort_pos``."""
+    s = short.filter(F.col("single_climb_type").isNotNull())
     return reports.positions_within(s, "single_climb_type", [F.col("sort_pos")]).select(
         "single_climb_type", "pos", "href")
 
 
+def category_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each style's shortlisted ids in shortlist order."""
+    return category_index_of(cleaning.primary_category(_shortlist(spark, base_dir)))
+
+
+def state_index_of(short: DataFrame, states: DataFrame) -> DataFrame:
+    """State index from shortlisted rows with ``state_name`` and ``sort_pos``;
+    ``states`` holds ``abbreviation`` and ``name``.  Empty states get one
+    null row; roots that match no state are left out."""
+    # the state dimension is a fixed list of a few dozen rows
+    st = F.broadcast(states.select("abbreviation", F.col("name").alias("state_name")))
+    hits = short.select("href", "sort_pos", "state_name").join(st, "state_name")
+    listed = reports.positions_within(hits, "abbreviation", [F.col("sort_pos")])
+    empty = (st.join(hits.select("abbreviation").distinct(), "abbreviation", "left_anti")
+             .select("abbreviation", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("href")))
+    return listed.select("abbreviation", "pos", "href").unionByName(empty)
+
+
 def state_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each state's shortlisted ids in shortlist order; empty states get one null row."""
     cur = current_destinations(spark, base_dir, ["name", "hierarchy"])
     names = hierarchy.root_ancestor(cur).select("href", "state_name")
     s = _shortlist(spark, base_dir).join(names, "href")
-    # the state dimension is a fixed list of a few dozen rows
-    states = F.broadcast(read_table(spark, base_dir, "states").select(
-        "abbreviation", F.col("name").alias("state_name")))
-    hits = s.join(states, "state_name")
-    listed = reports.positions_within(hits, "abbreviation", [F.col("sort_pos")])
-    empty = (states.join(hits.select("abbreviation").distinct(), "abbreviation", "left_anti")
-             .select("abbreviation", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("href")))
-    return listed.select("abbreviation", "pos", "href").unionByName(empty)
+    return state_index_of(s, read_table(spark, base_dir, "states"))
+
+
+def word_index_of(short: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Word index from shortlisted rows with ``sort_pos``, ``tokens`` and
+    ``parent_tokens``; every vocabulary term gets a row."""
+    empty_list = F.array().cast("array<string>")
+    entries = short.select("href", "sort_pos", F.posexplode(F.concat(
+        F.coalesce("tokens", empty_list), F.coalesce("parent_tokens", empty_list))).alias("_k", "term"))
+    listed = reports.positions_within(entries, "term", [F.col("sort_pos"), F.col("_k")])
+    terms = vocab.select("term").distinct()
+    empty = (terms.join(listed.select("term").distinct(), "term", "left_anti")
+             .select("term", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("href")))
+    return listed.select("term", "pos", "href").unionByName(empty)
 
 
 def word_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,14 +122,7 @@ def word_index(spark: SparkSession, base_dir: str) -> DataFrame:
          .join(kw, "href", "left")
          .join(kw.select(F.col("href").alias("parent_href"), F.col("tokens").alias("parent_tokens")),
                "parent_href", "left"))
-    entries = s.select("href", "sort_pos", F.posexplode(F.concat(
-        F.coalesce("tokens", F.array().cast("array<string>")),
-        F.coalesce("parent_tokens", F.array().cast("array<string>")))).alias("_k", "term"))
-    listed = reports.positions_within(entries, "term", [F.col("sort_pos"), F.col("_k")])
-    vocab = vocabulary(spark, base_dir).select("term").distinct()
-    empty = (vocab.join(listed.select("term").distinct(), "term", "left_anti")
-             .select("term", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("href")))
-    return listed.select("term", "pos", "href").unionByName(empty)
+    return word_index_of(s, vocabulary(spark, base_dir))
 
 
 # Histograms and the median in SQL, over the numeric grades.

@@ -169,7 +169,7 @@ def test_block_answers_match_brute_force(spark, small_dir):
     from cragweave.plans import search as S
     fast = sorted((r.query_id, r.rank, r.href, round(r.score, 6))
                   for r in S.answer_search_requests(spark, small_dir).collect())
-    scored = S._blended(spark, small_dir)
+    scored = blended_by_join(spark, small_dir)
     qs = S._query_states(spark, small_dir)
     in_state = (qs.join(S._state_names(spark, small_dir), "state_name").select("query_id", "href")
                 .withColumn("_in", F.lit(True)).distinct())
@@ -198,7 +198,7 @@ def test_blended_search_blocks_match_join(spark, small_dir):
     from cragweave.plans import search as S
     fast = sorted((r.query_id, r.href, r.rank, round(r.score, 6)) for r in S.blended_search(spark, small_dir).collect())
     w = Window.partitionBy("query_id").orderBy(F.bround("score", 9).desc(), F.col("href"))
-    slow = S._blended(spark, small_dir).withColumn("rank", F.row_number().over(w))
+    slow = blended_by_join(spark, small_dir).withColumn("rank", F.row_number().over(w))
     assert fast == sorted((r.query_id, r.href, r.rank, round(r.score, 6)) for r in slow.collect())
 
 
@@ -249,3 +249,36 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def blended_by_join(spark, base_dir):
+    """Reference scores for every (request, well-voted row) pair, by a plain join."""
+    from cragweave.operators import search as SO
+    from cragweave.plans import search as S
+    from cragweave.plans.catalog import scored_rows
+    q = S.search_requests(spark, base_dir)
+    rows = scored_rows(spark, base_dir).filter(F.col("starvotes") > 5).select("href", "grade", "staraverage")
+    sparse = S._sparse(spark, base_dir).select("query_id", "href", F.col("score").alias("_text"))
+    has_terms = sparse.groupBy("query_id").agg(F.max(F.col("_text").isNotNull()).alias("_ok"))
+    pairs = (rows.crossJoin(q.select("query_id", "ideal"))
+             .join(sparse, ["query_id", "href"], "left")
+             .join(has_terms, "query_id", "left"))
+    text_score = F.when(F.col("_ok"), F.coalesce(F.col("_text"), F.lit(0.0)))
+    return pairs.select("query_id", "href", SO.blended_score(
+        text_score, F.col("ideal"), F.col("grade"), F.col("staraverage")).alias("score"))
+
+
+def test_artifact_counts_equal_their_queries(spark, small_dir, scratch_dir):
+    from cragweave.plans import catalog as C
+    from cragweave.plans import publish, text as T
+    counts = {r.artifact: r.n_rows for r in publish.publish_artifacts(spark, small_dir, scratch_dir + "/art").collect()}
+    assert counts["cast_catalog"] == C.catalog(spark, small_dir).count()
+    assert counts["slim_catalog"] == C.vote_shortlist(spark, small_dir).count()
+    assert counts["query_idf"] == T.query_idf_table(spark, small_dir).count()
+    assert counts["grade_map"] == R.grade_label_map(spark, small_dir).count()
+    for name, job in [("word_index", R.word_index), ("category_index", R.category_index),
+                      ("state_index", R.state_index)]:
+        folder = [f for f in os.listdir(scratch_dir + "/art")][0]
+        stored = sorted(map(str, spark.read.parquet(f"{scratch_dir}/art/{folder}/{name}").collect()))
+        assert counts[name] == len(stored)
+        assert stored == sorted(map(str, job(spark, small_dir).collect()))
