@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose row count is fixed by parameters, not by data.
 
-    Callers use it only for such tables: one row per scaled column, one row
-    per bucket of a fixed bucket count, or a fixed dimension list.
+    Callers use it only for such tables: block ids (one per shuffle
+    partition), flag patterns (at most 2^6), the state list, the vocabulary
+    and its term index or loadings, the character set of a corpus.
     """
     return F.broadcast(df)

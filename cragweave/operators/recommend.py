@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cragweave.operators.joins import bounded_broadcast
+
 # The six style flags the recommender compares.
 RECOMMENDER_FLAGS = ["boulder", "sport", "trad", "aid", "alpine", "ice"]
 
@@ -247,13 +249,13 @@ def block_top_k(features: DataFrame, origins: DataFrame, weights: dict[str, floa
                                                *RECOMMENDER_FLAGS] if c in features.columns]
     c = features.select(*cand_cols).withColumn("_blk", F.pmod(F.xxhash64("href"), F.lit(n_blocks)))
     blocks = spark.range(n_blocks).select(F.col("id").alias("_blk"))
-    o = origins.crossJoin(F.broadcast(blocks))
+    o = origins.crossJoin(bounded_broadcast(blocks))
     scored = (c.groupBy("_blk").cogroup(o.groupBy("_blk"))
               .applyInPandas(_block_scorer(weights), TOP_SCHEMA))
     keep = origins.select("origin_href", "_keep")
     w = Window.partitionBy("origin_href").orderBy(F.bround("sum", 9).desc(), F.col("href"))
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
-            .join(F.broadcast(keep), "origin_href")
+            .join(keep, "origin_href")
             .filter(F.col("rank") <= F.col("_keep")).drop("_keep"))
 
 
@@ -271,7 +273,7 @@ def origin_features(features: DataFrame, origin_ids: DataFrame, keep, with_overl
         patterns = features.select(*RECOMMENDER_FLAGS).distinct()
         shared = sum((F.col(f"o_{f}") * F.col(f) for f in RECOMMENDER_FLAGS), F.lit(0))
         omax = (o.select("origin_href", *[f"o_{f}" for f in RECOMMENDER_FLAGS])
-                .crossJoin(F.broadcast(patterns))
+                .crossJoin(bounded_broadcast(patterns))
                 .groupBy("origin_href").agg(F.max(shared).alias("_omax")))
         o = o.join(omax, "origin_href")
     return o

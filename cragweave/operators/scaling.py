@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cragweave.operators.joins import bounded_broadcast
 
 def _long_values(df: DataFrame, cols: dict[str, str], key: str | None = None) -> DataFrame:
     """(``key``, ``_c`` output name, ``_v`` double value) for non-null, non-NaN inputs."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cragweave.operators.joins import bounded_broadcast
 from cragweave.operators.ranking import global_prefix_sum
 from cragweave.sources.tables import materialize
 
@@ -60,7 +61,7 @@ def windows(names: DataFrame, vocab: DataFrame, length: int = 24, stride: int =
     chars = (name_chars(starts.select("name", "start"))
              .join(starts.select("name", "start"), "name")
              .select((F.col("start") + F.col("i")).alias("p"), "ch")
-             .join(F.broadcast(vocab.select(F.col("char").alias("ch"), "char_id")), "ch"))
+             .join(bounded_broadcast(vocab.select(F.col("char").alias("ch"), "char_id")), "ch"))
     first = F.greatest(F.lit(0), F.ceil((F.col("p") - length) / stride)).cast("bigint")
     last = F.floor(F.col("p") / stride).cast("bigint")
     member = chars.select("p", "char_id", F.explode(F.sequence(first, F.greatest(first, last))).alias("_w"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cragweave.operators.joins import bounded_broadcast
 from cragweave.operators import cleaning, hierarchy, reports
 from cragweave.operators.ranking import global_position
 from cragweave.plans import catalog as cat
@@ -83,7 +84,7 @@ def state_index_of(short: DataFrame, states: DataFrame) -> DataFrame:
     ``states`` holds ``abbreviation`` and ``name``.  Empty states get one
     null row; roots that match no state are left out."""
     # the state dimension is a fixed list of a few dozen rows
-    st = F.broadcast(states.select("abbreviation", F.col("name").alias("state_name")))
+    st = bounded_broadcast(states.select("abbreviation", F.col("name").alias("state_name")))
     hits = short.select("href", "sort_pos", "state_name").join(st, "state_name")
     listed = reports.positions_within(hits, "abbreviation", [F.col("sort_pos")])
     empty = (st.join(hits.select("abbreviation").distinct(), "abbreviation", "left_anti")
