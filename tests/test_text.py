@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cragweave.operators import text
 from cragweave.plans import text as T
