@@ -104,6 +104,12 @@ def materialize(df: DataFrame) -> DataFrame:
     and keeps the table's partitioning.
     """
     from pyspark import StorageLevel
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(configured)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
     cached.unpersist()
