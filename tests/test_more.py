@@ -282,3 +282,23 @@ def test_artifact_counts_equal_their_queries(spark, small_dir, scratch_dir):
         stored = sorted(map(str, spark.read.parquet(f"{scratch_dir}/art/{folder}/{name}").collect()))
         assert counts[name] == len(stored)
         assert stored == sorted(map(str, job(spark, small_dir).collect()))
+
+
+def test_answer_chunks_do_not_change_results():
+    import pandas as pd
+
+    from cragweave.operators.search import _block_answers
+    rng = np.random.default_rng(7)
+    docs = pd.DataFrame({"href": [str(i) for i in range(30)],
+                         "t_idx": [list(rng.choice(6, 2, replace=False)) for _ in range(30)],
+                         "t_w": [list(rng.random(2)) for _ in range(30)],
+                         "grade": rng.random(30), "staraverage": rng.random(30) * 4,
+                         "state_name": ["A" if i % 2 else "B" for i in range(30)]})
+    queries = pd.DataFrame({"query_id": range(10), "q_idx": [[i % 6] for i in range(10)],
+                            "q_w": [[1.0]] * 10, "ideal": rng.random(10), "raw_max": [1.0] * 10,
+                            "states": [["A"] if i == 3 else None for i in range(10)]})
+    one = _block_answers(6, 4, False, chunk=100)(docs, queries)
+    many = _block_answers(6, 4, False, chunk=3)(docs, queries)
+    key = ["query_id", "href"]
+    assert one.sort_values(key).reset_index(drop=True).equals(many.sort_values(key).reset_index(drop=True))
+    assert set(one[one.query_id == 3].href.astype(int) % 2) == {1}
