@@ -150,3 +150,43 @@ WITH g AS ({cat.NORMALIZE_GRADES_SQL})
 SELECT median(v) AS median FROM (SELECT rateFloatYDS AS v FROM g UNION ALL SELECT rateFloatHueco FROM g)
 WHERE v IS NOT NULL
 """
+
+
+def area_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current area: the routes anywhere beneath it, with their mean
+    numeric YDS grade, mean stars and total votes.
+
+    Each route lists its ancestors in its path, so one explode gives every
+    (ancestor, route) pair and one aggregation rolls them up; each task
+    combines its own rows per ancestor before the shuffle, so a region
+    holding a large share of all routes costs one row per task.
+    """
+    cur = current_destinations(spark, base_dir, ["hierarchy", "is_area", "is_route", "rateYDS",
+                                                 "staraverage", "starvotes"])
+    cur = cleaning.normalize_grades(cleaning.coerce_catalog_types(cur, ["staraverage", "starvotes"]),
+                                    {"rateFloatYDS": "rateYDS"})
+    routes = cur.filter(F.col("is_route"))
+    pairs = (routes.select("href", "rateFloatYDS", "staraverage", "starvotes",
+                           F.explode(F.array_distinct("hierarchy")).alias("area"))
+             .filter(F.col("area") != F.col("href")))
+    rolled = pairs.groupBy("area").agg(F.countDistinct("href").alias("n_routes"),
+                                       F.avg("rateFloatYDS").alias("mean_yds"),
+                                       F.avg("staraverage").alias("mean_stars"),
+                                       F.sum("starvotes").alias("total_votes"))
+    areas = cur.filter(F.col("is_area")).select(F.col("href").alias("area"))
+    return (areas.join(rolled, "area", "left")
+            .select(F.col("area").alias("href"), F.coalesce("n_routes", F.lit(0)).cast("bigint").alias("n_routes"),
+                    "mean_yds", "mean_stars", "total_votes"))
+
+
+AREA_ROLLUP_SQL = f"""
+WITH c AS (SELECT href, hierarchy, is_area, is_route, {cat._grade_sql('rateYDS')} AS y,
+                  {cat._decimal_sql('staraverage')} AS stars, {cat._decimal_sql('starvotes')} AS votes
+           FROM {CURRENT_SQL}),
+p AS (SELECT DISTINCT c.href, u.area, c.y, c.stars, c.votes
+      FROM c, unnest(c.hierarchy) AS u(area) WHERE c.is_route AND u.area <> c.href),
+r AS (SELECT area, count(DISTINCT href) AS n_routes, avg(y) AS mean_yds, avg(stars) AS mean_stars,
+             sum(votes) AS total_votes FROM p GROUP BY area)
+SELECT c.href, CAST(coalesce(r.n_routes, 0) AS BIGINT) AS n_routes, r.mean_yds, r.mean_stars, r.total_votes
+FROM c LEFT JOIN r ON r.area = c.href WHERE c.is_area
+"""
