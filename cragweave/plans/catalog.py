@@ -373,3 +373,38 @@ NORMALIZE_GRADES_SQL = f"""
 SELECT href, {_grade_sql('rateYDS')} AS rateFloatYDS, {_grade_sql('rateHueco')} AS rateFloatHueco
 FROM {CURRENT_SQL}
 """
+
+
+def _ecdf_sql(x: str) -> str:
+    """Share of non-null values at or below ``x`` (null stays null)."""
+    return (f"CASE WHEN {x} IS NOT NULL THEN count({x}) OVER (ORDER BY {x} NULLS LAST RANGE BETWEEN "
+            f"UNBOUNDED PRECEDING AND CURRENT ROW) / count({x}) OVER () END")
+
+
+_SCALE_INPUTS_SQL = f"""(SELECT href, {_decimal_sql('staraverage')} AS staraverage, {_decimal_sql('starvotes')} AS starvotes,
+       {_type_sql()}, {_grade_sql('rateYDS')} AS rateFloatYDS, {_grade_sql('rateHueco')} AS rateFloatHueco,
+       {_decimal_sql('rateZA')} AS rateFloatZA
+FROM {CURRENT_SQL})"""
+
+ECDF_SCALE_SQL = f"""
+WITH s AS {_SCALE_INPUTS_SQL},
+f AS (SELECT href, {_ecdf_sql('feet')} AS scaledFeet FROM s),
+p AS (SELECT href, {_ecdf_sql('pitches')} AS scaledPitches FROM s),
+v AS (SELECT href, {_ecdf_sql('starvotes')} AS scaledStarvotes FROM s),
+a AS (SELECT href, {_ecdf_sql('staraverage')} AS scaledStaraverage FROM s),
+y AS (SELECT href, {_ecdf_sql('rateFloatYDS')} AS ratePCTYDS FROM s),
+h AS (SELECT href, {_ecdf_sql('rateFloatHueco')} AS ratePCTHueco FROM s)
+SELECT * FROM f JOIN p USING (href) JOIN v USING (href) JOIN a USING (href) JOIN y USING (href) JOIN h USING (href)
+"""
+
+UNIFY_GRADE_SCALES_SQL = f"""
+WITH s AS {_SCALE_INPUTS_SQL},
+y AS (SELECT href, {_ecdf_sql('rateFloatYDS')} AS py FROM s),
+h AS (SELECT href, {_ecdf_sql('rateFloatHueco')} AS ph FROM s),
+z AS (SELECT href, {_ecdf_sql('rateFloatZA')} AS pz FROM s)
+SELECT href,
+       CASE WHEN py IS NULL THEN ph WHEN ph IS NULL THEN py ELSE greatest(py, ph) END AS grade,
+       CASE WHEN ph IS NULL AND pz IS NULL THEN NULL
+            ELSE (coalesce(ph, 0) + coalesce(pz, 0)) / ((ph IS NOT NULL)::INT + (pz IS NOT NULL)::INT) END AS grade_mean
+FROM y JOIN h USING (href) JOIN z USING (href)
+"""
