@@ -408,3 +408,13 @@ SELECT href,
             ELSE (coalesce(ph, 0) + coalesce(pz, 0)) / ((ph IS NOT NULL)::INT + (pz IS NOT NULL)::INT) END AS grade_mean
 FROM y JOIN h USING (href) JOIN z USING (href)
 """
+
+
+SPLIT_COORDINATES_SQL = f"""
+WITH i AS ({INHERIT_NEAREST_VALUE_SQL}),
+p AS (SELECT href, regexp_split_to_array(gps_coord_inferred, ',\\s*') AS parts FROM i)
+SELECT href,
+       CASE WHEN len(parts) >= 1 THEN {_decimal_sql('parts[1]')} END AS latitude,
+       CASE WHEN len(parts) >= 2 THEN {_decimal_sql('parts[2]')} END AS longitude
+FROM p
+"""

@@ -190,3 +190,20 @@ r AS (SELECT area, count(DISTINCT href) AS n_routes, avg(y) AS mean_yds, avg(sta
 SELECT c.href, CAST(coalesce(r.n_routes, 0) AS BIGINT) AS n_routes, r.mean_yds, r.mean_stars, r.total_votes
 FROM c LEFT JOIN r ON r.area = c.href WHERE c.is_area
 """
+
+
+GRADE_LABEL_MAP_SQL = f"""
+WITH u AS ({cat.UNIFY_GRADE_SCALES_SQL}),
+l AS (SELECT c.rateHueco, c.rateYDS, u.grade FROM {CURRENT_SQL} c JOIN u USING (href)),
+m AS (SELECT 0 AS sys, rateHueco AS label, avg(grade) AS mean_grade FROM l WHERE rateHueco IS NOT NULL GROUP BY rateHueco
+      UNION ALL
+      SELECT 1, rateYDS, avg(grade) FROM l WHERE rateYDS IS NOT NULL GROUP BY rateYDS)
+SELECT label, arg_max(mean_grade, sys) AS mean_grade FROM m GROUP BY label
+"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH s AS ({cat.VOTE_SHORTLIST_SQL}), t AS ({cat.PRIMARY_CATEGORY_SQL})
+SELECT t.single_climb_type,
+       CAST(row_number() OVER (PARTITION BY t.single_climb_type ORDER BY s.sort_pos) - 1 AS INTEGER) AS pos, s.href
+FROM s JOIN t USING (href) WHERE t.single_climb_type IS NOT NULL
+"""
