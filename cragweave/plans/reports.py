@@ -207,3 +207,25 @@ SELECT t.single_climb_type,
        CAST(row_number() OVER (PARTITION BY t.single_climb_type ORDER BY s.sort_pos) - 1 AS INTEGER) AS pos, s.href
 FROM s JOIN t USING (href) WHERE t.single_climb_type IS NOT NULL
 """
+
+STATE_INDEX_SQL = f"""
+WITH s AS ({cat.VOTE_SHORTLIST_SQL}), r AS ({cat.ROOT_ANCESTOR_SQL}),
+hits AS (SELECT st.abbreviation, s.href, s.sort_pos FROM s JOIN r USING (href) JOIN states st ON st.name = r.state_name)
+SELECT abbreviation, CAST(row_number() OVER (PARTITION BY abbreviation ORDER BY sort_pos) - 1 AS INTEGER) AS pos, href
+FROM hits
+UNION ALL
+SELECT abbreviation, NULL, NULL FROM states WHERE abbreviation NOT IN (SELECT abbreviation FROM hits)
+"""
+
+TREND_BY_CATEGORY_SQL = f"""
+WITH u AS ({cat.UNIFY_GRADE_SCALES_SQL}), t AS ({cat.PRIMARY_CATEGORY_SQL}),
+c AS (SELECT d.href, {cat._decimal_sql('d.page_views')} AS page_views, {cat._decimal_sql('d.staraverage')} AS y,
+             {cat._decimal_sql('d.starvotes')} AS votes, x.feet, u.grade, t.max_type
+      FROM {CURRENT_SQL} d JOIN u USING (href) JOIN t USING (href) JOIN ({cat.EXPAND_TYPE_DESCRIPTORS_SQL}) x USING (href)),
+k AS (SELECT * FROM c WHERE votes > 3 AND max_type IS NOT NULL AND y IS NOT NULL),
+pts AS (SELECT 'stars_by_log_views' AS preset, max_type, log10(page_views) AS x, y FROM k WHERE page_views > 0
+        UNION ALL SELECT 'stars_by_log_feet', max_type, log10(feet), y FROM k WHERE feet > 5 AND feet < 2000
+        UNION ALL SELECT 'stars_by_grade', max_type, grade, y FROM k WHERE grade IS NOT NULL)
+SELECT preset, max_type, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, count(*) AS n
+FROM pts GROUP BY preset, max_type
+"""
