@@ -16,7 +16,7 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 BUCKETS = 10_000
 TRUSTED_DOCS = 20_000
-MIN_LOG_RATIO = -0.1
+MIN_LOG_RATIO = -0.08
 
 
 def _covered(windows: Column) -> Column:

@@ -18,8 +18,10 @@ STEM = 5
 SENTENCE = re.compile(r"[^.!?\n]+")
 SENTENCE_WORDS = 40
 MARKS = ".,;:!?\"'()[]{}|#*$%&<>-"
-TRAIN_DOCS = 6000
+TRAIN_DOCS = 3000
 MIN_DOCS = 5
+MIN_RATIO = 3
+TOXIC_SHARE = 0.2
 CACHED_WORDS = 300_000
 FOLDS = 5
 
@@ -49,7 +51,7 @@ def _softplus(z: np.ndarray) -> np.ndarray:
 
 
 def fit(features: np.ndarray, sentence: np.ndarray, doc: np.ndarray, toxic: np.ndarray,
-        steps: int = 150, rate: float = 0.3, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+        steps: int = 200, rate: float = 0.3, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights per feature slot and the bias of a sentence.
 
     A sentence is toxic with probability s = sigmoid(bias + its weights), a
@@ -57,11 +59,11 @@ def fit(features: np.ndarray, sentence: np.ndarray, doc: np.ndarray, toxic: np.n
     enough and the labels of documents teach which ones are bad.
     ``features[i]`` lies in sentence ``sentence[i]``, that in document
     ``doc[sentence[i]]``.  Minimises the mean log loss by gradient steps with
-    adaptive rates; both labels weigh the same in total.
+    adaptive rates; toxic documents weigh ``TOXIC_SHARE`` in total.
     """
     kept, index = np.unique(features, return_inverse=True)
     weights, bias, n = np.zeros(len(kept)), -5.0, len(toxic)
-    balance = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
+    balance = np.where(toxic, TOXIC_SHARE / max(1, toxic.sum()), (1 - TOXIC_SHARE) / max(1, (~toxic).sum()))
     first, second = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     for step in range(1, steps + 1):
         z = bias + np.bincount(sentence, weights[index], len(doc))
@@ -82,7 +84,9 @@ def fit(features: np.ndarray, sentence: np.ndarray, doc: np.ndarray, toxic: np.n
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> tuple[np.ndarray, float]:
     """Fit on up to ``max_docs`` labelled documents of each label, chosen by hash; held-out ones are never read.
 
-    Features in fewer than ``MIN_DOCS`` of these documents are ignored.
+    Only features in ``MIN_DOCS`` of these documents or more count, and only
+    those ``MIN_RATIO`` times as frequent in toxic ones as in others: what makes
+    a sentence clean is the absence of such words.
     Without labels of both kinds, every document scores as clean.
     """
     known = labels.filter("toxic in (0, 1) and doc_id is not null").filter(~held_out(F.col("doc_id")))
@@ -107,10 +111,12 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> tup
     per_sentence = per_doc.flatten()
     sentence = np.repeat(np.arange(len(doc)), per_sentence.value_lengths().to_numpy())
     slots = per_sentence.flatten().to_numpy()
-    pairs = np.unique(slots.astype(np.int64) * len(toxic) + doc[sentence])
-    common = np.bincount(pairs // len(toxic), minlength=SLOTS) >= MIN_DOCS
-    kept = common[slots]
-    return fit(slots[kept], sentence[kept], doc, toxic.astype(bool))
+    toxic = toxic.astype(bool)
+    slot, where = np.divmod(np.unique(slots.astype(np.int64) * len(toxic) + doc[sentence]), len(toxic))
+    bad, good = (np.bincount(slot[toxic[where] == x], minlength=SLOTS) for x in (True, False))
+    telling = (bad + 0.5) / (toxic.sum() + 1) > MIN_RATIO * (good + 0.5) / ((~toxic).sum() + 1)
+    kept = ((bad + good >= MIN_DOCS) & telling)[slots]
+    return fit(slots[kept], sentence[kept], doc, toxic)
 
 
 class _Weights(dict):
