@@ -12,6 +12,8 @@ from cragweave.session import shared_dir
 # A word is a run of characters other than the space and U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+_made: set[str] = set()
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def words(text: Column) -> Column:
@@ -28,11 +30,29 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     The result survives lost executors, is computed once however many
     branches read it, and has a known size, from which Spark decides whether
-    a join may broadcast it.
+    a join may broadcast it.  The shuffle files of the write are dropped at
+    once instead of staying on disk until the end of the job.
     """
-    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = f"{name}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{folder}"
+    _made.add(folder)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``staged`` wrote in this run, once nothing reads it any more."""
+    context = table.sparkSession.sparkContext
+    for path in {f.rpartition("/")[0] for f in table.inputFiles()}:
+        if path.rpartition("/")[2] in _made:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def cells(members: DataFrame, key: list[str], value: str, most: int) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragweave.llm.common import cells, read, staged
+from cragweave.llm.common import cells, discard, read, staged
 
 LENGTH = 200
 ANCHOR = 40
@@ -78,26 +78,34 @@ def _intervals(prefixes: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((here, first))
 
 
-def maximal_repeats(contexts: list[tuple[bytes, bytes]], length: int = LENGTH) -> list[tuple[int, int, int]]:
+def maximal_repeats(contexts: list[tuple[bytes, bytes]], length: int = LENGTH,
+                    covering: bool = False) -> list[tuple[int, int, int]]:
     """``(context, before, after)``: repeated strings of at least ``length`` bytes around a shared anchor.
 
     Each context is the text before and from its anchor on.  The texts from
     the anchor on are put in order as a suffix array.  The entries of each
     common-prefix interval are ordered by what precedes them, read backwards:
     where neighbours go on agreeing to the left the repeat is extended, and it
-    is maximal where they differ.  Every occurrence is returned.
+    is maximal where they differ.  Every occurrence is returned, or, if
+    ``covering``, only those not inside a longer repeat.
     """
     order = sorted(range(len(contexts)), key=lambda i: contexts[i][1])
     back = [before[::-1] for before, _ in contexts]
+    place = [0] * len(back)
+    for k, i in enumerate(sorted(range(len(back)), key=back.__getitem__)):
+        place[i] = k
     shared = [0] + [_common(contexts[a][1], contexts[b][1]) for a, b in zip(order, order[1:])]
-    found = set()
+    found, widest = set(), [-1] * len(back)
+    # Inner intervals, which share more from the anchor on, come first.
     for after, first, last in _intervals(shared):
         need = length - after
-        group = sorted((i for i in order[first:last + 1] if len(back[i]) >= need), key=back.__getitem__)
+        group = sorted((i for i in order[first:last + 1] if len(back[i]) >= need), key=place.__getitem__)
         for a, b in zip(group, group[1:]):
             before = _common(back[a], back[b])
-            if before >= need:
-                found |= {(a, before, after), (b, before, after)}
+            for i in (a, b) if before >= need else ():
+                if not covering or before > widest[i]:
+                    widest[i] = before
+                    found.add((i, before, after))
     return sorted(found)
 
 
@@ -133,12 +141,13 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(text).alias("twin"), text.alias("text"))
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = LENGTH, covering: bool = False) -> DataFrame:
     """``(doc_id, twin, start, size, repeat)``: every occurrence of the repeated passages of ``docs``.
 
     Together they cover exactly the bytes inside strings of ``length`` bytes
     that start at two or more places.  Passages of equal text around the same
-    anchor share their ``repeat``.  ``twin`` is a hash of the text and tells
+    anchor share their ``repeat``; ``covering`` leaves out occurrences inside
+    longer ones.  ``twin`` is a hash of the text and tells
     documents with the same ``doc_id`` apart.
 
     Anchors whose whole surroundings recur are repeats as they stand, so
@@ -152,6 +161,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                        F.max("context").alias("b"))
              .filter("n > 1").select("gram", (F.col("a") < F.col("b")).alias("mixed")))
     shared = staged(found.join(grams, "gram"), "shared-anchors")
+    discard(found)
     kinds = (shared.groupBy("gram", "context", "mixed")
              .agg(F.count(F.lit(1)).alias("n"), F.min("after").alias("after"),
                   F.min(F.struct("doc_id", "twin", "at")).alias("example")))
@@ -180,7 +190,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             texts = [(m["before"], m["after"]) for m in members]
             out.append([{"context": members[i]["context"], "before": b, "after": a, "repeat": xxhash.xxh3_64_intdigest(
                 texts[i][0][len(texts[i][0]) - b:] + texts[i][1][:a]) - (1 << 63)}
-                for i, b, a in maximal_repeats(texts, length)])
+                for i, b, a in maximal_repeats(texts, length, covering)])
         return pa.array(out, kind)
 
     compared = (cells(examples, ["gram"], "c", GROUP_SIZE)
@@ -201,7 +211,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     character.  A null text counts as empty.  Of repeated rows each is a
     document, so both lose the text they share.
     """
-    spans = (repeated_passages(docs, length).groupBy(F.col("doc_id").alias("_doc"), F.col("twin").alias("_twin"))
+    spans = (repeated_passages(docs, length, covering=True).groupBy(F.col("doc_id").alias("_doc"), F.col("twin").alias("_twin"))
              .agg(F.collect_set(F.struct("start", "size")).alias("spans")))
     joined = _documents(docs).join(
         spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("twin") == F.col("_twin")), "left")

@@ -18,7 +18,7 @@ STEM = 5
 SENTENCE = re.compile(r"[^.!?\n]+")
 SENTENCE_WORDS = 40
 MARKS = ".,;:!?\"'()[]{}|#*$%&<>-"
-TRAIN_DOCS = 3000
+TRAIN_DOCS = 2000
 MIN_DOCS = 5
 MIN_RATIO = 3
 TOXIC_SHARE = 0.2
