@@ -112,10 +112,11 @@ def first_true(flag_order: list[str]) -> Column:
 
 
 def coordinate_columns(c) -> dict[str, Column]:
-    """Latitude and longitude from ``"lat, lon"`` (comma, optional white space)."""
+    """Latitude and longitude from ``"lat, lon"`` (comma, optional white space);
+    text without a comma is no coordinate and gives neither."""
     parts = F.split(_col(c), r",\s*")
     return {
-        "latitude": parse_decimal(F.try_element_at(parts, F.lit(1))),
+        "latitude": parse_decimal(F.when(F.size(parts) > 1, F.try_element_at(parts, F.lit(1)))),
         "longitude": parse_decimal(F.try_element_at(parts, F.lit(2))),
     }
 

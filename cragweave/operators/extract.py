@@ -36,14 +36,13 @@ def strip(c: Column) -> Column:
 
 
 def good_fetches(pages: DataFrame) -> DataFrame:
-    """Fetches with status 200 and non-empty html, exact repeats collapsed."""
-    return (pages.filter((F.col("status") == 200) & F.col("html").isNotNull() & (F.col("html") != ""))
-            .dropDuplicates(["href", "fetched_at"]))
+    """Fetches with status 200 and non-empty html."""
+    return pages.filter((F.col("status") == 200) & (F.col("html") != ""))
 
 
-def latest_good(pages: DataFrame) -> DataFrame:
-    """Per href the latest good fetch."""
-    w = Window.partitionBy("href").orderBy(F.col("fetched_at").desc())
+def latest_good(pages: DataFrame, *then: Column) -> DataFrame:
+    """Per href the latest good fetch; ``then`` orders fetches of the same time."""
+    w = Window.partitionBy("href").orderBy(F.col("fetched_at").desc(), *then)
     return (good_fetches(pages).withColumn("_rn", F.row_number().over(w))
             .filter("_rn = 1").drop("_rn"))
 

@@ -11,6 +11,8 @@ bound.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,26 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     and its term index or loadings, the character set of a corpus.
     """
     return F.broadcast(df)
+
+
+BLOCK_ROWS = 8192
+SLICE_ROWS = 2048
+
+
+def scoring_grid(rows: DataFrame, key: str, others: DataFrame, other_key: str):
+    """Bring every row of ``rows`` together with every row of ``others``, a bounded number at a time.
+
+    Both sides are hashed, into blocks of about ``BLOCK_ROWS`` and slices of
+    about ``SLICE_ROWS`` rows, and each pair of block and slice is one group of the
+    returned cogroup.  Their sizes follow from the row counts, so a group
+    stays small when either side grows; small inputs still use all cores.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n = rows.count()
+    blocks = max(1, math.ceil(n / BLOCK_ROWS), min(cores, math.ceil(n / 500)))
+    slices = max(1, math.ceil(others.count() / SLICE_ROWS))
+    left = (rows.withColumn("_blk", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int"))
+            .withColumn("_slc", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
+    right = (others.withColumn("_slc", F.pmod(F.xxhash64(other_key), F.lit(slices)).cast("int"))
+             .withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    return left.groupBy("_blk", "_slc").cogroup(right.groupBy("_blk", "_slc"))

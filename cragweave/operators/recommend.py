@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cragweave.operators.joins import bounded_broadcast
+from cragweave.operators.joins import bounded_broadcast, scoring_grid
 
 # The six style flags the recommender compares.
 RECOMMENDER_FLAGS = ["boulder", "sport", "trad", "aid", "alpine", "ice"]
@@ -162,7 +162,7 @@ def _matrix(col, dim: int | None = None):
     return out
 
 
-def _block_scorer(weights: dict[str, float], chunk: int = 256):
+def _block_scorer(weights: dict[str, float], digits: int, chunk: int = 256):
     """A cogroup function scoring one block of candidates against all origins.
 
     Each origin keeps its rows whose 9-place rounded sum is at least its
@@ -214,7 +214,7 @@ def _block_scorer(weights: dict[str, float], chunk: int = 256):
             total = np.zeros_like(cos)
             for name, w in weights.items():
                 total += np.nan_to_num(terms[name] * float(w), nan=0.0)
-            rounded = np.round(total, 9)
+            rounded = np.round(total, digits)
             n = rounded.shape[1]
             keep = np.minimum(o["_keep"].to_numpy(dtype=int), n)
             desc = -np.sort(-rounded, axis=1)
@@ -231,29 +231,22 @@ def _block_scorer(weights: dict[str, float], chunk: int = 256):
     return score
 
 
-def block_top_k(features: DataFrame, origins: DataFrame, weights: dict[str, float],
-                n_blocks: int | None = None) -> DataFrame:
+def block_top_k(features: DataFrame, origins: DataFrame, weights: dict[str, float], digits: int = 9) -> DataFrame:
     """``(origin_href, rank, href, sum)``: the ``_keep`` best candidates per origin.
 
     ``origins`` holds ``origin_href``, ``_keep`` and the ``o_<feature>``
     columns (plus ``_omax`` when the weights use style overlap).  Candidates
-    are hashed into ``n_blocks`` blocks (default: the shuffle partition
-    count); the bounded origin set is copied once per block; each block is
+    and origins meet in the bounded cells of a grid; each cell is
     scored in NumPy with one matrix product per chunk of origins and keeps
     only its per-origin best rows, so at most origins x blocks x keep rows
     (plus exact ties) reach the final ranking window.
     """
-    spark = features.sparkSession
-    n_blocks = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cand_cols = ["href", "vec"] + [c for c in ["feet", "pitches", "grade", "stars", "votes",
                                                *RECOMMENDER_FLAGS] if c in features.columns]
-    c = features.select(*cand_cols).withColumn("_blk", F.pmod(F.xxhash64("href"), F.lit(n_blocks)))
-    blocks = spark.range(n_blocks).select(F.col("id").alias("_blk"))
-    o = origins.crossJoin(bounded_broadcast(blocks))
-    scored = (c.groupBy("_blk").cogroup(o.groupBy("_blk"))
-              .applyInPandas(_block_scorer(weights), TOP_SCHEMA))
+    scored = (scoring_grid(features.select(*cand_cols), "href", origins, "origin_href")
+              .applyInPandas(_block_scorer(weights, digits), TOP_SCHEMA))
     keep = origins.select("origin_href", "_keep")
-    w = Window.partitionBy("origin_href").orderBy(F.bround("sum", 9).desc(), F.col("href"))
+    w = Window.partitionBy("origin_href").orderBy(F.bround("sum", digits).desc(), F.col("href"))
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
             .join(keep, "origin_href")
             .filter(F.col("rank") <= F.col("_keep")).drop("_keep"))

@@ -8,6 +8,8 @@ windows and counts are computed from per-character rows.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,7 +19,7 @@ from cragweave.operators.ranking import global_prefix_sum
 from cragweave.sources.tables import materialize
 
 # Characters a usable name may hold besides ASCII letters, digits and spaces.
-NAME_PATTERN = r"^[A-Za-z0-9 !@#$%^&*_\-]+$"
+NAME_PATTERN = r"^[A-Za-z0-9 !@#$%^&*_\-]+\z"
 
 
 def clean_names(rows: DataFrame, name: str = "name") -> DataFrame:
@@ -90,13 +92,12 @@ def next_char_counts(names: DataFrame, order: int = 3, temperature: float = 0.8)
             .withColumn("q", F.col("_s") / F.sum("_s").over(per)).drop("_s"))
 
 
-def sample_names(model: DataFrame, seeds: DataFrame, order: int = 3, max_len: int = 30,
-                 salt: int = 0) -> DataFrame:
+def sample_names(model: DataFrame, seeds: DataFrame, order: int = 3, salt: int = 0) -> DataFrame:
     """Extend each seed ``(seed_id, text)`` one sampled character at a time.
 
     A uniform number derived from a hash of (seed, step, salt) picks the
     next character from the context's cumulative ``q``; a newline ends the
-    name.  The loop runs ``max_len`` steps, each a join with the model.
+    name.  Each step is a join with the model, until all names have ended.
     """
     dist = (model.groupBy("context")
             .agg(F.sort_array(F.collect_list(F.struct("next_char", "q"))).alias("_d"))
@@ -105,7 +106,7 @@ def sample_names(model: DataFrame, seeds: DataFrame, order: int = 3, max_len: in
                 F.aggregate(F.slice("_d", 1, i + 1), F.lit(0.0), lambda a, x: a + x["q"]).alias("cum")))
                 .alias("_cum")))
     cur = seeds.select("seed_id", F.col("text"), F.lit(False).alias("_done"))
-    for step in range(max_len):
+    for step in count():
         ctx = F.substring(F.concat(F.lit("\n" * order), F.col("text")), -order, order)
         u = (F.abs(F.xxhash64("seed_id", F.lit(step), F.lit(salt))) % 1_000_000) / 1_000_000.0
         stepped = (cur.withColumn("context", ctx).join(dist, "context", "left")
@@ -120,4 +121,6 @@ def sample_names(model: DataFrame, seeds: DataFrame, order: int = 3, max_len: in
             (F.col("_done") | (F.col("_c") == "\n")).alias("_done"))
         if step % 10 == 9:
             cur = materialize(cur)
+            if cur.filter("not _done").isEmpty():
+                break
     return cur.select("seed_id", F.col("text").alias("name"))

@@ -20,7 +20,7 @@ from cragweave.operators.ranking import global_position
 from cragweave.operators.scaling import approx_ecdf_scale, ecdf_scale
 from cragweave.session import output_dir
 from cragweave.sources.sinks import write_table
-from cragweave.sources.tables import current_destinations, materialize
+from cragweave.sources.tables import current_destinations, materialize, read_table
 
 # Current records in SQL: the latest scrape of each href.
 CURRENT_SQL = ("(SELECT * FROM destinations QUALIFY row_number() OVER "
@@ -59,6 +59,21 @@ def scored_rows(spark: SparkSession, base_dir: str, extra_columns: list[str] | N
     return cleaning.unify_grade_scales(df)
 
 
+def destination_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every crawled version of each record: its time span, the columns that
+    changed since the version before, and the votes gained."""
+    rows = read_table(spark, base_dir, "destinations").dropDuplicates(["href", "scraped_at"])
+    order = Window.partitionBy("href").orderBy("scraped_at")
+    names = sorted(c for c in rows.columns if c != "scraped_at")
+    spans = rows.select("href", F.col("scraped_at").alias("valid_from"), F.lead("scraped_at").over(order).alias("valid_to"),
+                        F.struct(*names).alias("now"), F.lag(F.struct(*names)).over(order).alias("then"))
+    differs = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"then.{c}")), F.lit(c)) for c in names]
+    changed = F.when(F.col("then").isNotNull(), F.array_compact(F.array(*differs)))
+    return spans.select("href", "valid_from", "valid_to",
+                        F.coalesce(changed, F.array().cast("array<string>")).alias("changed"),
+                        (parse_decimal("now.starvotes") - parse_decimal("then.starvotes")).alias("votes_gained"))
+
+
 def build_clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicate records, add every cleaned column and publish the catalog.
 
@@ -66,7 +81,7 @@ def build_clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     top-level region, so region filters prune files) and the written table
     is returned.
     """
-    path = output_dir(spark, "clean_catalog")
+    path = output_dir(spark, "clean_catalog", base_dir)
     version = write_table(catalog(spark, base_dir).select(*cleaning.CLEAN_CATALOG_COLUMNS),
                           path, ["state_name"])
     return spark.read.parquet(version).select(*cleaning.CLEAN_CATALOG_COLUMNS)
@@ -414,7 +429,7 @@ SPLIT_COORDINATES_SQL = f"""
 WITH i AS ({INHERIT_NEAREST_VALUE_SQL}),
 p AS (SELECT href, regexp_split_to_array(gps_coord_inferred, ',\\s*') AS parts FROM i)
 SELECT href,
-       CASE WHEN len(parts) >= 1 THEN {_decimal_sql('parts[1]')} END AS latitude,
+       CASE WHEN len(parts) >= 2 THEN {_decimal_sql('parts[1]')} END AS latitude,
        CASE WHEN len(parts) >= 2 THEN {_decimal_sql('parts[2]')} END AS longitude
 FROM p
 """

@@ -32,7 +32,7 @@ def next_character_model(spark: SparkSession, base_dir: str, order: int = 3,
     return S.next_char_counts(clean_name_corpus(spark, base_dir), order, temperature)
 
 
-def generate_names(spark: SparkSession, base_dir: str, per_seed: int = 3, max_len: int = 30) -> DataFrame:
+def generate_names(spark: SparkSession, base_dir: str, per_seed: int = 3) -> DataFrame:
     """New names sampled from the count model.
 
     Seeds are the distinct first characters of the corpus names, each used
@@ -43,7 +43,7 @@ def generate_names(spark: SparkSession, base_dir: str, per_seed: int = 3, max_le
     firsts = names.select(F.substring("name", 1, 1).alias("text")).distinct()
     seeds = (firsts.crossJoin(spark.range(per_seed).withColumnRenamed("id", "_k"))
              .select(F.concat_ws(":", "text", F.col("_k").cast("string")).alias("seed_id"), "text"))
-    out = S.sample_names(model, seeds, max_len=max_len)
+    out = S.sample_names(model, seeds)
     known = names.select(F.col("name"), F.lit(True).alias("in_corpus"))
     return (out.join(known, "name", "left")
             .select("seed_id", "name", F.coalesce("in_corpus", F.lit(False)).alias("in_corpus")))

@@ -146,7 +146,7 @@ def term_list_io(spark: SparkSession, base_dir: str, path: str | None = None) ->
     is a fixed configuration table); reading splits the whole file on
     newlines, so line positions become ids again without a global window.
     """
-    path = new_version_dir(path or output_dir(spark, "vocabulary"))
+    path = new_version_dir(path or output_dir(spark, "vocabulary", base_dir))
     vocab = vocabulary(spark, base_dir)
     vocab.orderBy("term_id").select("term").coalesce(1).write.mode("errorifexists").text(path)
     return read_term_list(spark, path)

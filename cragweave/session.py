@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -36,27 +36,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    There is no fallback: a job that must cut lineage or publish tables needs
-    storage every executor can reach.
+    Taken from ``spark.checkpoint.dir``, so that a later application finds
+    what an earlier one wrote; only without it from the context's checkpoint
+    folder, which is new for each application.  There is no fallback: a job that must cut lineage or publish
+    tables needs storage every executor can reach.
     """
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
     return d.rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a published table: ``cragweave.output.dir`` or <shared_dir>/tables."""
+def output_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Folder for a table published from ``base_dir``: under ``cragweave.output.dir``
+    or <shared_dir>/tables, apart from what other sources give."""
     base = spark.conf.get("cragweave.output.dir", None) or shared_dir(spark) + "/tables"
-    return f"{base.rstrip('/')}/{name}"
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder, unique to this call."""
-    return f"{shared_dir(spark)}/scratch/{name}-{uuid.uuid4().hex}"
-
-
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{name}-{source}"

@@ -32,6 +32,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether some run has finished a write to the plain table at ``path``."""
+    return _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def current_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
     """The newest version folder of ``path`` holding ``marker``, or None."""
     fs, p, _ = _fs(spark, path)

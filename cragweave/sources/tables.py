@@ -46,14 +46,6 @@ def word_list(spark: SparkSession, base_dir: str, list_name: str) -> DataFrame:
             .dropDuplicates(["line_no"]))
 
 
-def embeddings_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(vec_id, vec ARRAY<DOUBLE>, n_vec)``: stored vectors and their count."""
-    e = read_table(spark, base_dir, "embeddings").select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("vec"))
-    n = e.agg(F.count("*").alias("n_vec"))
-    return e.crossJoin(n)
-
-
 def word_values(spark: SparkSession, base_dir: str, list_name: str) -> list[str]:
     """The words of a fixed configuration list (stop words), as a Python list.
 

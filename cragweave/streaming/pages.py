@@ -1,12 +1,11 @@
 """A keyed store of the latest good page per href, fed by a stream of fetches.
 
-Fetches arrive through Structured Streaming.  Exact repeats of a fetch
-(same href and fetch time) are dropped by the stream's de-duplication
-state, so a fetch is counted once even when it is delivered again after a
-restart.  The per-href aggregate keeps the latest good page by fetch time,
-not by arrival, so late fetches still land in the right place.  Each
-micro-batch publishes the whole keyed table as a new version named by its
-batch id; a restart resumes from the checkpoint.
+Every micro-batch appends two small tables: the fetches it saw, without
+their html, and the latest good page it has of each href.  Reading the store
+takes the latest page over all batches and counts distinct fetches.  A batch
+that runs again after a stop adds rows equal to those already there, which
+change neither.  So the work of a batch follows its own size, the stream
+keeps no html in its state, and late fetches land by their own time.
 """
 
 from __future__ import annotations
@@ -14,27 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragweave.session import output_dir, shared_dir
-from cragweave.sources.sinks import _exists, _fs, read_table_version
+from cragweave.operators.extract import latest_good
+from cragweave.session import output_dir
+from cragweave.sources.sinks import _fs
+from cragweave.sources.tables import latest_per_key
 
 
-def page_store(fetches: DataFrame) -> DataFrame:
+def upsert_pages(fetches: DataFrame, target: str) -> None:
+    """Add one batch of fetches to the store at ``target``."""
+    fetches.select("href", "fetched_at", "status").distinct().write.mode("append").parquet(f"{target}/fetches")
+    latest_good(fetches).select("href", "fetched_at", "html").write.mode("append").parquet(f"{target}/pages")
+
+
+def read_page_store(spark: SparkSession, target: str) -> DataFrame:
     """``(href, fetched_at, html, n_fetches, last_status)`` per href with a good fetch."""
-    good = (F.col("status") == 200) & F.col("html").isNotNull() & (F.col("html") != "")
-    agg = (fetches.dropDuplicates(["href", "fetched_at"])
-           .groupBy("href")
-           .agg(F.max_by(F.struct("fetched_at", "html"), F.when(good, F.col("fetched_at"))).alias("_g"),
-                F.max(F.when(good, F.col("fetched_at"))).alias("_gt"),
-                F.count("*").alias("n_fetches"),
-                F.max_by("status", "fetched_at").alias("last_status")))
-    return agg.filter(F.col("_gt").isNotNull()).select(
-        "href", F.col("_g.fetched_at").alias("fetched_at"), F.col("_g.html").alias("html"),
-        "n_fetches", F.col("last_status").cast("int"))
+    fetches = (spark.read.parquet(f"{target}/fetches").dropDuplicates(["href", "fetched_at"])
+               .groupBy("href").agg(F.count(F.lit(1)).alias("n_fetches"),
+                                    F.max_by("status", "fetched_at").cast("int").alias("last_status")))
+    pages = latest_per_key(spark.read.parquet(f"{target}/pages"), "href", "fetched_at")
+    return pages.join(fetches, "href").select("href", "fetched_at", "html", "n_fetches", "last_status")
 
 
-def run_page_store(spark: SparkSession, source_path: str, target: str, checkpoint: str,
-                   files_per_trigger: int = 1) -> DataFrame:
-    """Run the stream over everything available now, then return the store."""
+def run_page_store(spark: SparkSession, source_path: str, target: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream what is new at ``source_path`` into the store at ``target``, then
+    return the store.  Its checkpoint lies beside the tables, so that any later
+    run goes on where this one ended."""
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     fs, p, _ = _fs(spark, source_path)
@@ -43,25 +46,12 @@ def run_page_store(spark: SparkSession, source_path: str, target: str, checkpoin
     else:
         # a table stored as one file: watch its folder for that file name
         fetches = reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{target.rstrip('/')}/v{batch_id:020d}"
-        if _exists(batch.sparkSession, folder + "/_SUCCESS"):
-            return
-        if _exists(batch.sparkSession, folder):
-            import uuid
-            folder = f"{folder}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(folder)
-
-    q = (page_store(fetches).writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(publish).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return read_table_version(spark, target)
+    query = (fetches.writeStream.option("checkpointLocation", f"{target}/checkpoint")
+             .foreachBatch(lambda batch, _: upsert_pages(batch, target)).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_page_store(spark, target)
 
 
 def stream_page_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The page store after streaming every stored fetch."""
-    target = output_dir(spark, "page_store")
-    return run_page_store(spark, f"{base_dir.rstrip('/')}/crawl_pages.parquet", target,
-                          f"{shared_dir(spark)}/streams/page_store")
+    return run_page_store(spark, f"{base_dir.rstrip('/')}/crawl_pages.parquet", output_dir(spark, "page_store", base_dir))
