@@ -11,7 +11,7 @@ from cragweave.functions.html import fragments
 from cragweave.operators import latent, reports, search, sequences, text, trees
 from cragweave.plans import reports as R
 from cragweave.sources.tables import row_count
-from cragweave.streaming.pages import page_store
+from cragweave.streaming.pages import read_page_store, upsert_pages
 from tests.oracle import assert_same, duck
 
 
@@ -152,13 +152,14 @@ def test_dense_blend_case(spark):
     assert got[1] == [0.0, 2.0]
 
 
-def test_page_store_keeps_latest_good(spark):
+def test_page_store_keeps_latest_good(spark, scratch_dir):
     import datetime as dt
     t = [dt.datetime(2020, 1, d) for d in (1, 2, 3)]
     rows = [("a", t[0], 200, "<p>1</p>"), ("a", t[0], 200, "<p>1</p>"), ("a", t[1], 500, None),
             ("a", t[2], 200, ""), ("b", t[0], 404, None)]
     df = spark.createDataFrame(rows, "href string, fetched_at timestamp, status int, html string")
-    got = page_store(df).collect()
+    upsert_pages(df, scratch_dir)
+    got = read_page_store(spark, scratch_dir).collect()
     assert len(got) == 1 and got[0].href == "a" and got[0].html == "<p>1</p>"
     assert got[0].n_fetches == 3 and got[0].last_status == 200
 
@@ -206,7 +207,7 @@ def test_block_dot_products_match_numpy(spark):
     from cragweave.operators.search import block_dot_products
     docs = spark.createDataFrame([(str(i), [float(i), 1.0, -1.0]) for i in range(7)], "href string, vec array<double>")
     qs = spark.createDataFrame([(1, [1.0, 0.0, 2.0]), (2, [0.5, 0.5, 0.5])], "query_id bigint, qvec array<double>")
-    got = {(r.query_id, r.href): r.score for r in block_dot_products(docs, qs, n_blocks=3).collect()}
+    got = {(r.query_id, r.href): r.score for r in block_dot_products(docs, qs).collect()}
     assert len(got) == 14
     assert got[(1, "3")] == pytest.approx(3.0 - 2.0) and got[(2, "6")] == pytest.approx(3.0)
 

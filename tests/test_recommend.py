@@ -27,7 +27,7 @@ def test_worked_case(spark):
 def test_block_top_k_matches_expression_scorer(spark, small_dir):
     f = R.feature_table(spark, small_dir)
     ids = R._origins(f, 15)
-    fast = rec.with_best(rec.block_top_k(f, rec.origin_features(f, ids, 6), rec.CATALOG_WEIGHTS, n_blocks=5))
+    fast = rec.with_best(rec.block_top_k(f, rec.origin_features(f, ids, 6), rec.CATALOG_WEIGHTS))
     slow = rec.recommend(f, ids, 5)
     a = sorted((r.origin_href, r.rank, r.href, r.best) for r in fast.collect())
     b = sorted((r.origin_href, r.rank, r.href, r.best) for r in slow.collect())
