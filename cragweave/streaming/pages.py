@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cragweave.operators.extract import latest_good
 from cragweave.session import output_dir
-from cragweave.sources.sinks import _fs
 from cragweave.sources.tables import latest_per_key
+from cragweave.streaming.source import stored_rows
 
 
 def upsert_pages(fetches: DataFrame, target: str) -> None:
@@ -38,14 +38,7 @@ def run_page_store(spark: SparkSession, source_path: str, target: str, files_per
     """Stream what is new at ``source_path`` into the store at ``target``, then
     return the store.  Its checkpoint lies beside the tables, so that any later
     run goes on where this one ended."""
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    fs, p, _ = _fs(spark, source_path)
-    if fs.getFileStatus(p).isDirectory():
-        fetches = reader.parquet(source_path)
-    else:
-        # a table stored as one file: watch its folder for that file name
-        fetches = reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    fetches = stored_rows(spark, source_path, files_per_trigger)
     query = (fetches.writeStream.option("checkpointLocation", f"{target}/checkpoint")
              .foreachBatch(lambda batch, _: upsert_pages(batch, target)).trigger(availableNow=True).start())
     query.awaitTermination()
