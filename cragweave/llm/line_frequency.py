@@ -21,16 +21,21 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
 
     A line is boilerplate if more than ``max_ratio`` of the site's pages, and
     at least ``min_pages``, contain it.  A page counts once however often it
-    repeats the line; lines are compared without surrounding blanks, and blank
-    lines are left alone.  A site has at most (mean lines per page) /
-    ``max_ratio`` such lines, so each array stays short however large the site.
+    repeats the line, and pages with the same text are one page, so that a page
+    stored many times does not turn its own text into boilerplate.  Lines are
+    compared without surrounding blanks, and blank lines are left alone.
+
+    A site has at most (mean lines per page) / ``max_ratio`` such lines, so
+    each array stays short however large the site.
     """
-    totals = docs.groupBy(F.col(site).alias("_site")).agg(F.count(F.lit(1)).alias("_total"))
     keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _key))
-    pages = (docs.select(F.col(site).alias("_site"), F.explode(keys).alias("_line"))
+    pages = staged(docs.select(F.col(site).alias("_site"), F.xxhash64("text").alias("_text"), keys.alias("_keys"))
+                   .dropDuplicates(["_site", "_text"]).select("_site", "_keys"), "pages")
+    totals = pages.groupBy("_site").agg(F.count(F.lit(1)).alias("_total"))
+    lines = (pages.select("_site", F.explode("_keys").alias("_line"))
              .groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_pages"))
              .filter(F.col("_pages") >= min_pages).withColumnRenamed("_site", "_of"))
-    return (pages.join(totals, F.col("_of").eqNullSafe(F.col("_site")))
+    return (lines.join(totals, F.col("_of").eqNullSafe(F.col("_site")))
             .filter(F.col("_pages") > max_ratio * F.col("_total"))
             .groupBy("_site").agg(F.collect_list("_line").alias("_lines")))
 
@@ -41,7 +46,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = M
 
     Every row and column stays.  A text of boilerplate alone becomes empty, a
     null text stays null, rows without a site form a site of their own, and
-    repeated rows count as pages.  ``n_chars``, where present, is brought up
+    repeated rows count as one page.  ``n_chars``, where present, is brought up
     to date.  ``count`` names a further column for the number of lines cut.
     """
     found = staged(boilerplate_lines(docs, site, max_ratio, min_pages), "boilerplate")
