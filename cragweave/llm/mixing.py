@@ -11,6 +11,7 @@ from cragweave.llm.common import WORD, read, staged
 BLOCK_WORDS = 128
 PACK_WORDS = 1 << 22
 SHARD_BLOCKS = 1024
+STRETCH_SHARDS = 4096
 MAX_REPEATS = 3
 TICKETS = 1 << 16
 # Multipliers of the index permutations; a prime that does not divide the
@@ -82,12 +83,19 @@ def _slots(targets: DataFrame, seed: int) -> DataFrame:
                .select("source_id", F.explode(F.sequence("from", F.col("held") - 1)).alias("ticket")))
     shards = (targets.agg(F.ceil(F.sum("quota") / SHARD_BLOCKS).alias("n")).filter("n > 0")
               .select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("shard")))
-    drawn = (shards.select("shard", F.explode(F.sequence(F.lit(1), F.lit(SHARD_BLOCKS))).alias("i"))
-             .withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), "shard", "i"), F.lit(TICKETS)))
-             .join(tickets, "ticket").groupBy("shard", "source_id").agg(F.count(F.lit(1)).alias("n")))
-    running = F.sum("n").over(Window.partitionBy("source_id").orderBy("shard"))
-    spans = drawn.withColumn("to", running).withColumn("from", F.col("to") - F.col("n"))
-    drawn_all = drawn.groupBy("source_id").agg(F.sum("n").alias("from"))
+    drawn = staged(shards.select("shard", F.explode(F.sequence(F.lit(1), F.lit(SHARD_BLOCKS))).alias("i"))
+                   .withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), "shard", "i"), F.lit(TICKETS)))
+                   .join(tickets, "ticket").groupBy("shard", "source_id").agg(F.count(F.lit(1)).alias("n"))
+                   .withColumn("stretch", F.floor(F.col("shard") / STRETCH_SHARDS)), "draws")
+    # Running sums within stretches of shards and over the stretches, so that
+    # no task goes through all shards.
+    stretches = drawn.groupBy("source_id", "stretch").agg(F.sum("n").alias("all"))
+    ahead = F.sum("all").over(Window.partitionBy("source_id").orderBy("stretch")) - F.col("all")
+    running = F.sum("n").over(Window.partitionBy("source_id", "stretch").orderBy("shard"))
+    spans = (drawn.withColumn("running", running)
+             .join(stretches.select("source_id", "stretch", ahead.alias("ahead")), ["source_id", "stretch"])
+             .withColumn("to", F.col("ahead") + F.col("running")).withColumn("from", F.col("to") - F.col("n")))
+    drawn_all = stretches.groupBy("source_id").agg(F.sum("all").alias("from"))
     short = (targets.join(drawn_all, "source_id", "left").withColumn("from", F.coalesce("from", F.lit(0)))
              .select(F.lit(None).cast("long").alias("shard"), "source_id", "from", F.col("quota").alias("to")))
     every_span = spans.select("shard", "source_id", "from", "to").unionByName(short)

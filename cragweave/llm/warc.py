@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 import struct
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from hashlib import sha256
@@ -152,6 +153,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive every page, then list the records as read back from the archives."""
-    path = f"{shared_dir(spark)}/archives-{sha256(str(datetime.now()).encode()).hexdigest()[:32]}"
+    path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(read(spark, base_dir, "pages"), path)
     return read_archives(spark, path)
