@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     prints = staged(fingerprints(docs, shingle_words), "fingerprints")
     smallest = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    linked = components(fingerprint_links(smallest, max_distance))
+    linked = components(staged(fingerprint_links(smallest, max_distance), "close-fingerprints"))
     roots = staged(linked.join(smallest, linked.node == smallest.fp), "linked-fingerprints")
     firsts = roots.groupBy("root").agg(F.min("first").alias("group_first"))
     moved = roots.join(firsts, "root").select("fp", "group_first")
