@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cragweave.sources.sinks import stored
 
-def _long_values(df: DataFrame, cols: dict[str, str], key: str | None = None) -> DataFrame:
-    """(``key``, ``_c`` output name, ``_v`` double value) for non-null, non-NaN inputs."""
+
+def _long_values(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """(``_c`` output name, ``_v`` double value) for non-null, non-NaN inputs."""
     pairs = F.array(*[F.struct(F.lit(out).alias("_c"), F.col(src).cast("double").alias("_v"))
                       for out, src in cols.items()])
-    keep = [key] if key else []
-    return (df.select(*keep, F.inline(pairs))
-            .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    return df.select(F.inline(pairs)).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
 def ecdf_table(values: DataFrame) -> DataFrame:
@@ -41,21 +41,20 @@ def ecdf_table(values: DataFrame) -> DataFrame:
     return dist.select("_c", "_v", (F.sum("_n").over(run) / F.sum("_n").over(whole)).alias("_s"))
 
 
-def ecdf_scale(df: DataFrame, cols: dict[str, str], key: str = "href") -> DataFrame:
+def ecdf_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Add one percentile column per ``out -> source`` pair of ``cols``.
 
-    ``key`` must identify rows of ``df``.  All columns are scaled in one
-    pass: the values are unpivoted to ``(key, column, value)``, matched with
-    the distinct-value table (broadcast at run time by adaptive execution
-    when it is small, else a shuffle join with skew splitting), and pivoted
-    back per key.  Null (and NaN) inputs stay null; the maximum gets 1.0.
+    The shares of the distinct values are written once, for all columns, so
+    that their size is known: each column then looks its values up in a
+    broadcast table if that is small, else in a shuffle join.  Null (and NaN)
+    inputs stay null; the maximum gets 1.0.
     """
-    long = _long_values(df, cols, key)
-    table = ecdf_table(long.select("_c", "_v"))
-    scaled = (long.join(table, ["_c", "_v"])
-              .groupBy(key)
-              .agg(*[F.max(F.when(F.col("_c") == name, F.col("_s"))).alias(name) for name in cols]))
-    return df.join(scaled, key, "left")
+    shares = stored(ecdf_table(_long_values(df, cols)), "shares")
+    for name, src in cols.items():
+        value = F.col(src).cast("double")
+        of_column = shares.filter(F.col("_c") == name).select("_v", F.col("_s").alias(name))
+        df = df.join(of_column, F.when(~F.isnan(value), value) == F.col("_v"), "left").drop("_v")
+    return df
 
 
 def approx_ecdf_scale(df: DataFrame, cols: dict[str, str], n_points: int = 2000,

@@ -82,8 +82,9 @@ def build_clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     is returned.
     """
     path = output_dir(spark, "clean_catalog", base_dir)
-    version = write_table(catalog(spark, base_dir).select(*cleaning.CLEAN_CATALOG_COLUMNS),
-                          path, ["state_name"])
+    rows = catalog(spark, base_dir).select(*cleaning.CLEAN_CATALOG_COLUMNS)
+    # few files per region, with large regions split among tasks
+    version = write_table(rows.hint("rebalance", F.col("state_name")), path, ["state_name"])
     return spark.read.parquet(version).select(*cleaning.CLEAN_CATALOG_COLUMNS)
 
 

@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cragweave.session import shared_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -59,6 +61,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return target
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back, so
+    that it is computed once and its size is known when joins are planned."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_table(df, f"{shared_dir(spark)}/stored/{name}"))
+
+
 def read_table_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a versioned Parquet table."""
     v = current_version(spark, path)
