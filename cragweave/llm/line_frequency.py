@@ -9,32 +9,63 @@ from cragweave.llm.common import read, staged
 
 MAX_RATIO = 0.1
 MIN_PAGES = 3
+OWN_SHARE = 0.25
+WHOLE = 10**9
 
 
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _weighted_pages(docs: DataFrame, site: str) -> DataFrame:
+    """``(_site, _weight, _lines)``: each distinct page of a site, how much it counts, and its lines.
+
+    ``_lines`` holds the key of each line and on how many pages it is.  The
+    weight is ``WHOLE`` over the number of pages that share the page's own
+    text, its rarest ``OWN_SHARE``: a group of copies that differ in less than
+    that counts as about one page, and pages that only share a frame count in
+    full.  Weights are integers, so that their sums do not depend on the order.
+    """
+    solid = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    keys = F.array_distinct(F.transform(solid, lambda x: F.struct(_key(x).alias("line"),
+                                                                  F.length(F.trim(x)).cast("long").alias("chars"))))
+    pages = staged(docs.select(F.col(site).alias("_site"), F.xxhash64("text").alias("_text"), keys.alias("_keys"))
+                   .dropDuplicates(["_site", "_text"]), "pages")
+    lines = pages.select("_site", "_text", F.explode("_keys").alias("_key")).select("_site", "_text", "_key.*")
+    shared = staged(lines.groupBy(F.col("_site").alias("_of"), F.col("line").alias("_line"))
+                    .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1"), "shared-lines")
+    known = F.col("_site").eqNullSafe(F.col("_of")) & (F.col("line") == F.col("_line"))
+    line = F.struct(F.coalesce("_n", F.lit(1).cast("long")).alias("n"), "line", "chars")
+    each = (lines.join(shared, known, "left").groupBy("_site", "_text")
+            .agg(F.sort_array(F.collect_list(line)).alias("_lines"), F.sum("chars").alias("_chars")))
+    start = F.struct(F.lit(0).cast("long").alias("chars"), F.lit(1).cast("long").alias("n"))
+    step = lambda s, x: F.when(s["chars"] >= OWN_SHARE * F.col("_chars"), s).otherwise(
+        F.struct((s["chars"] + x["chars"]).alias("chars"), x["n"].alias("n")))
+    alike = F.aggregate("_lines", start, step, lambda s: s["n"])
+    return each.select("_site", F.ceil(F.lit(WHOLE) / alike).alias("_weight"), "_lines")
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """``(_site, _lines)``: per site, the keys of its boilerplate lines.
 
     A line is boilerplate if more than ``max_ratio`` of the site's pages, and
     at least ``min_pages``, contain it.  A page counts once however often it
-    repeats the line, and pages with the same text are one page, so that a page
-    stored many times does not turn its own text into boilerplate.  Lines are
-    compared without surrounding blanks, and blank lines are left alone.
+    repeats the line, and copies of a page count as about one page, also when
+    they differ a little, so that a page stored many times does not turn its
+    own text into boilerplate.  Lines are compared without surrounding blanks,
+    and blank lines are left alone.
 
     A site has at most (mean lines per page) / ``max_ratio`` such lines, so
     each array stays short however large the site.
     """
-    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _key))
-    pages = staged(docs.select(F.col(site).alias("_site"), F.xxhash64("text").alias("_text"), keys.alias("_keys"))
-                   .dropDuplicates(["_site", "_text"]).select("_site", "_keys"), "pages")
-    totals = pages.groupBy("_site").agg(F.count(F.lit(1)).alias("_total"))
-    lines = (pages.select("_site", F.explode("_keys").alias("_line"))
-             .groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_pages"))
-             .filter(F.col("_pages") >= min_pages).withColumnRenamed("_site", "_of"))
+    pages = staged(_weighted_pages(docs, site).select(
+        "_site", "_weight", F.transform(F.filter("_lines", lambda x: x["n"] >= min_pages), lambda x: x["line"]).alias("_lines")),
+        "weighted-pages")
+    totals = pages.groupBy("_site").agg(F.sum("_weight").alias("_total"))
+    lines = (pages.select(F.col("_site").alias("_of"), "_weight", F.explode("_lines").alias("_line"))
+             .groupBy("_of", "_line").agg(F.sum("_weight").alias("_pages"))
+             .filter(F.col("_pages") >= min_pages * WHOLE))
     return (lines.join(totals, F.col("_of").eqNullSafe(F.col("_site")))
             .filter(F.col("_pages") > max_ratio * F.col("_total"))
             .groupBy("_site").agg(F.collect_list("_line").alias("_lines")))
@@ -46,7 +77,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = M
 
     Every row and column stays.  A text of boilerplate alone becomes empty, a
     null text stays null, rows without a site form a site of their own, and
-    repeated rows count as one page.  ``n_chars``, where present, is brought up
+    copies count as one page.  ``n_chars``, where present, is brought up
     to date.  ``count`` names a further column for the number of lines cut.
     """
     found = staged(boilerplate_lines(docs, site, max_ratio, min_pages), "boilerplate")
