@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cragweave.llm.common import read, staged
 
-MAX_RATIO = 0.1
+MAX_RATIO = 0.01
 MIN_PAGES = 3
 OWN_SHARE = 0.25
 WHOLE = 10**9
