@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cragweave.llm.common import read, staged
 
 GRAM_WORDS = 4
-RARE_FACTOR = 4
 MIN_SCORE = 0.5
 FILTER_BITS = 24
 CACHED_WORDS = 500_000
@@ -58,6 +57,12 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, end - best(item[::-1], passage[:end][::-1])[1], end
 
 
+def most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that ``align`` cannot exceed: words match wherever ``passage`` has them, in any order."""
+    sums = np.cumsum(np.where(np.isin(item, passage), MATCH, -min(MISMATCH, GAP)))
+    return int((sums - np.minimum.accumulate(np.append(0, sums))[:-1]).max(initial=0))
+
+
 def _gram_filter(item_grams: DataFrame) -> np.ndarray:
     """A bit per hash prefix that occurs among ``item_grams (gram)``: 2 MB, however many items there are."""
     slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
@@ -101,11 +106,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     """``(doc_id, item_id, score, first_word, n_words)``: documents of ``docs``
     (doc_id, text) that contain an item of ``items`` (item_id, text).
 
-    Items seed the search with their rare runs of four words: those that occur
-    in the corpus at most ``RARE_FACTOR`` times as often as the item's median
-    run, so at least half of them.  A passage with a seed is aligned with the
-    item; the score is the share of the best possible one, 1 for a verbatim
-    copy.  The best passage per document and item is returned from
+    Every passage that shares a run of four words with an item is aligned with
+    it, however common the run; only pairs whose shared words cannot reach
+    ``min_score`` are left out.  The score is the share of the best possible
+    one, 1 for a verbatim copy.  The best passage per document and item is returned from
     ``min_score`` on.  Items under four words, null and empty texts match
     nothing; repeated documents or items give one row per pair of ids.
     """
@@ -122,11 +126,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     reach = known.agg(F.max(F.size("words"))).first()[0] or 0
     passages = staged(_passages(docs, _gram_filter(item_grams), reach), "passages")
 
-    counts = passages.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    seen = staged(item_grams.join(counts, "gram"), "item-grams")
-    usual = seen.groupBy("item_id").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    seeds = seen.join(usual, "item_id").filter(F.col("n") <= RARE_FACTOR * F.col("usual")).select("gram", "item_id")
-    pairs = (passages.select("passage", F.explode(F.array_distinct("grams")).alias("gram")).join(seeds, "gram")
+    pairs = (passages.select("passage", F.explode(F.array_distinct("grams")).alias("gram")).join(item_grams, "gram")
              .select("passage", "item_id").distinct())
 
     @F.arrow_udf("struct<score:double,first_word:int,n_words:int>")
@@ -134,7 +134,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
         out = []
         for a, b in zip(item, passage):
             a, b = a.values.to_numpy(), b.values.to_numpy()
-            points, begin, end = align(a, b)
+            able = most_points(a, b) >= min_score * MATCH * len(a)
+            points, begin, end = align(a, b) if able else (0, 0, 0)
             out.append({"score": points / (MATCH * len(a)), "first_word": begin, "n_words": end - begin})
         return pa.array(out, pa.struct([("score", pa.float64()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
 

@@ -47,6 +47,16 @@ def test_leaks_are_found_when_copied_or_edited(spark):
     assert decontaminate.find_leaks(frame, tests.limit(0)).isEmpty() and decontaminate.find_leaks(frame.limit(0), tests).isEmpty()
 
 
+def test_leaks_are_found_in_a_large_group_of_edited_copies(spark):
+    rng = random.Random(5)
+    item = _words(rng, 20)
+    edited = [w + "x" if k in (4, 8, 12) else w for k, w in enumerate(item)]
+    docs = [(i, " ".join(_words(rng, 10) + (edited if i else item) + _words(rng, 10))) for i in range(300)]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == {i: 0.775 if i else 1.0 for i in range(300)}
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(1)
     for _ in range(60):
@@ -56,7 +66,7 @@ def test_alignment_equals_the_full_table():
             for j in range(len(b)):
                 table[i + 1, j + 1] = max(0, table[i, j] + (2 if a[i] == b[j] else -1), table[i, j + 1] - 1, table[i + 1, j] - 1)
         score, begin, end = decontaminate.align(a, b)
-        assert score == table.max() and 0 <= begin <= end <= len(b)
+        assert decontaminate.most_points(a, b) >= score == table.max() and 0 <= begin <= end <= len(b)
 
 
 def _labelled(spark, n: int = 600):
