@@ -20,6 +20,7 @@ from cragweave.sources.tables import materialize
 
 # Characters a usable name may hold besides ASCII letters, digits and spaces.
 NAME_PATTERN = r"^[A-Za-z0-9 !@#$%^&*_\-]+\z"
+NO_NAME_CHARS = r"[^A-Za-z0-9 !@#$%^&*_\-]+"
 
 
 def clean_names(rows: DataFrame, name: str = "name") -> DataFrame:
@@ -124,3 +125,22 @@ def sample_names(model: DataFrame, seeds: DataFrame, order: int = 3, salt: int =
             if cur.filter("not _done").isEmpty():
                 break
     return cur.select("seed_id", F.col("text").alias("name"))
+
+
+def continue_seeds(model: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(seed_id, name)``: one sampled name for every row of ``seeds (seed_id, seed)``.
+
+    A name begins with its seed, lowered and with single spaces; a space at
+    the end of the seed asks for a new word.  Empty, blank and null seeds give
+    names from scratch.  Characters that no name may hold stay in the seed,
+    and the model reads past them.  A seed whose last characters the model has
+    never seen is returned as it is.
+    """
+    tidy = lambda text: F.ltrim(F.regexp_replace(text, " +", " "))
+    lowered = F.lower(F.coalesce("seed", F.lit("")))
+    cleaned = seeds.select("seed_id", tidy(lowered).alias("_seed"),
+                           tidy(F.regexp_replace(lowered, NO_NAME_CHARS, "")).alias("text"))
+    sampled = sample_names(model, cleaned.select("seed_id", "text"))
+    added = F.substring(F.col("name"), F.length("text") + 1, F.length("name"))
+    return (cleaned.join(sampled, "seed_id")
+            .select("seed_id", F.trim(F.concat("_seed", added)).alias("name")))

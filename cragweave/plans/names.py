@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cragweave.operators import sequences as S
-from cragweave.sources.tables import current_destinations
+from cragweave.sources.tables import current_destinations, read_table
 
 
 def clean_name_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,18 +32,13 @@ def next_character_model(spark: SparkSession, base_dir: str, order: int = 3,
     return S.next_char_counts(clean_name_corpus(spark, base_dir), order, temperature)
 
 
-def generate_names(spark: SparkSession, base_dir: str, per_seed: int = 3) -> DataFrame:
-    """New names sampled from the count model.
+def generate_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A new name for every row of ``name_seeds``, sampled from the count model.
 
-    Seeds are the distinct first characters of the corpus names, each used
-    ``per_seed`` times; sampled names already in the corpus are marked.
+    Sampled names already in the corpus are marked.
     """
     names = clean_name_corpus(spark, base_dir)
-    model = S.next_char_counts(names)
-    firsts = names.select(F.substring("name", 1, 1).alias("text")).distinct()
-    seeds = (firsts.crossJoin(spark.range(per_seed).withColumnRenamed("id", "_k"))
-             .select(F.concat_ws(":", "text", F.col("_k").cast("string")).alias("seed_id"), "text"))
-    out = S.sample_names(model, seeds)
+    out = S.continue_seeds(S.next_char_counts(names), read_table(spark, base_dir, "name_seeds"))
     known = names.select(F.col("name"), F.lit(True).alias("in_corpus"))
     return (out.join(known, "name", "left")
             .select("seed_id", "name", F.coalesce("in_corpus", F.lit(False)).alias("in_corpus")))

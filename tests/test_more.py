@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cragweave.functions.html import fragments
 from cragweave.operators import latent, reports, search, sequences, text, trees
-from cragweave.plans import reports as R
+from cragweave.plans import names, reports as R
 from cragweave.sources.tables import row_count
 from cragweave.streaming.pages import read_page_store, upsert_pages
 from tests.oracle import assert_same, duck
@@ -303,3 +303,18 @@ def test_answer_chunks_do_not_change_results():
     key = ["query_id", "href"]
     assert one.sort_values(key).reset_index(drop=True).equals(many.sort_values(key).reset_index(drop=True))
     assert set(one[one.query_id == 3].href.astype(int) % 2) == {1}
+
+
+def test_every_name_seed_is_continued(spark, small_dir):
+    seeds = {r.seed_id: r.seed for r in spark.read.parquet(f"{small_dir}/name_seeds.parquet").collect()}
+    found = names.generate_names(spark, small_dir).collect()
+    assert sorted(r.seed_id for r in found) == sorted(seeds)
+    assert all(r.name.startswith(" ".join(seeds[r.seed_id].lower().split())) and r.name for r in found)
+
+
+def test_odd_name_seeds(spark):
+    model = sequences.next_char_counts(spark.createDataFrame([("red rock",)], "name string"))
+    seeds = {1: "", 2: None, 3: "  RED  ", 4: "r\u00e9ed", 5: "zzz", 6: "red", 7: "red"}
+    found = sequences.continue_seeds(model, spark.createDataFrame(list(seeds.items()), "seed_id long, seed string"))
+    assert dict(map(tuple, found.collect())) == {1: "red rock", 2: "red rock", 3: "red rock", 4: "r\u00e9ed rock", 5: "zzz",
+                                                 6: "red rock", 7: "red rock"}
