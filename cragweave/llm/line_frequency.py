@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cragweave.llm.common import read, staged
 
 MAX_RATIO = 0.01
-MIN_PAGES = 3
+MIN_PAGES = 5
 OWN_SHARE = 0.25
+FRAME_SHARE = 0.5
 WHOLE = 10**9
 
 
@@ -22,9 +23,11 @@ def _weighted_pages(docs: DataFrame, site: str) -> DataFrame:
 
     ``_lines`` holds the key of each line and on how many pages it is.  The
     weight is ``WHOLE`` over the number of pages that share the page's own
-    text, its rarest ``OWN_SHARE``: a group of copies that differ in less than
-    that counts as about one page, and pages that only share a frame count in
-    full.  Weights are integers, so that their sums do not depend on the order.
+    text: a group of copies that differ in little counts as about one page,
+    and pages that only share a frame count in full.  Own text is the rarest
+    ``OWN_SHARE`` of the lines that at most ``FRAME_SHARE`` of the pages hold,
+    however much of a page the others fill.  Weights are integers, so that
+    their sums do not depend on the order.
     """
     solid = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     keys = F.array_distinct(F.transform(solid, lambda x: F.struct(_key(x).alias("line"),
@@ -32,12 +35,16 @@ def _weighted_pages(docs: DataFrame, site: str) -> DataFrame:
     pages = staged(docs.select(F.col(site).alias("_site"), F.xxhash64("text").alias("_text"), keys.alias("_keys"))
                    .dropDuplicates(["_site", "_text"]), "pages")
     lines = pages.select("_site", "_text", F.explode("_keys").alias("_key")).select("_site", "_text", "_key.*")
-    shared = staged(lines.groupBy(F.col("_site").alias("_of"), F.col("line").alias("_line"))
-                    .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1"), "shared-lines")
+    sites = pages.groupBy("_site").agg(F.count(F.lit(1)).alias("_all"))
+    counts = (lines.groupBy(F.col("_site").alias("_of"), F.col("line").alias("_line"))
+              .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1"))
+    shared = staged(counts.join(sites, F.col("_of").eqNullSafe(F.col("_site")))
+                    .select("_of", "_line", "_n", (F.col("_n") > FRAME_SHARE * F.col("_all")).alias("_frame")), "shared-lines")
     known = F.col("_site").eqNullSafe(F.col("_of")) & (F.col("line") == F.col("_line"))
-    line = F.struct(F.coalesce("_n", F.lit(1).cast("long")).alias("n"), "line", "chars")
+    own = F.when(F.col("_frame"), 0).otherwise(F.col("chars")).cast("long")
+    line = F.struct(F.coalesce("_n", F.lit(1).cast("long")).alias("n"), "line", own.alias("chars"))
     each = (lines.join(shared, known, "left").groupBy("_site", "_text")
-            .agg(F.sort_array(F.collect_list(line)).alias("_lines"), F.sum("chars").alias("_chars")))
+            .agg(F.sort_array(F.collect_list(line)).alias("_lines"), F.sum(own).alias("_chars")))
     start = F.struct(F.lit(0).cast("long").alias("chars"), F.lit(1).cast("long").alias("n"))
     step = lambda s, x: F.when(s["chars"] >= OWN_SHARE * F.col("_chars"), s).otherwise(
         F.struct((s["chars"] + x["chars"]).alias("chars"), x["n"].alias("n")))
@@ -53,7 +60,8 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
     at least ``min_pages``, contain it.  A page counts once however often it
     repeats the line, and copies of a page count as about one page, also when
     they differ a little, so that a page stored many times does not turn its
-    own text into boilerplate.  Lines are compared without surrounding blanks,
+    own text into boilerplate; only near copies that make up over half of a
+    site's pages cannot be told from a frame.  Lines are compared without surrounding blanks,
     and blank lines are left alone.
 
     A site has at most (mean lines per page) / ``max_ratio`` such lines, so
@@ -78,20 +86,23 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = M
     Every row and column stays.  A text of boilerplate alone becomes empty, a
     null text stays null, rows without a site form a site of their own, and
     copies count as one page.  ``n_chars``, where present, is brought up
-    to date.  ``count`` names a further column for the number of lines cut.
+    to date.  ``count`` names a column for the number of lines cut, which
+    takes the place of one of that name.
     """
     found = staged(boilerplate_lines(docs, site, max_ratio, min_pages), "boilerplate")
-    lines = F.split("text", "\n")
+    # The document is one column here, so that its own columns clash with no other.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    joined = whole.join(found, F.col(f"doc.{site}").eqNullSafe(F.col("_site")), "left")
+    lines = F.split("doc.text", "\n")
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_lines", _key(x)))
-    joined = docs.join(found, F.col(site).eqNullSafe(F.col("_site")), "left")
-    joined = joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-    changes = {"text": F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))}
+    cut = (joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
+           .withColumn("_text", F.when(F.col("_kept").isNull(), F.col("doc.text")).otherwise(F.array_join("_kept", "\n"))))
+    new = {"text": F.col("_text"), "n_chars": F.length("_text")}
+    out = [new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col(f"doc.`{c}`")
+           for c in docs.columns if c != count]
     if count:
-        changes[count] = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long")
-    out = joined.withColumns(changes)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns, *([count] if count else []))
+        out.append(F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long").alias(count))
+    return cut.select(*out)
 
 
 def site_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

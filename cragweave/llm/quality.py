@@ -16,6 +16,7 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 BUCKETS = 10_000
 MIN_LOG_RATIO = -0.08
+TRUSTED_DOCS = 200_000
 
 
 def _covered(windows: Column) -> Column:
@@ -65,12 +66,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     """Per bucket, the log of its share in the trusted documents over that in all of ``docs``.
 
     Both are multinomials over hashed words and word pairs with one added
-    count per bucket.  Every document counts for the corpus, and every one
-    in ``trusted (doc_id)`` for the trusted text.  Words are hashed after the
-    join, as a text is smaller than its hashes where rows must move.
+    count per bucket.  Every document counts for the corpus, and every one in
+    ``trusted (doc_id)``, a table small enough to broadcast, for the trusted text.
     """
     hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
-    known = trusted.select(F.col("doc_id").alias("_trusted")).distinct()
+    known = F.broadcast(trusted.select(F.col("doc_id").alias("_trusted")))
     marked = (docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_trusted"), "left")
               .select(F.col("_trusted").isNotNull().alias("good"), hashes.alias("h")))
     rows = (marked.select("good", F.explode(_buckets(F.col("h"), buckets)).alias("b"))
@@ -83,16 +83,18 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, min_log_ratio: float = MIN_LOG_RATIO,
-                     buckets: int = BUCKETS) -> DataFrame:
+                     buckets: int = BUCKETS, max_trusted: int = TRUSTED_DOCS) -> DataFrame:
     """Measures and verdict per row of ``docs``.
 
     ``base_failed``: under 20 words, or over 30 % of the words in runs of
     eight that the text repeats.  Others are kept if the mean log-likelihood
     ratio of their words and word pairs, trusted text against the whole
-    corpus, is at least ``min_log_ratio``.  Trusted are all
-    documents that ``labels`` call good; without any, the ratio is left out.  Null texts count as empty.
+    corpus, is at least ``min_log_ratio``.  Trusted are up to ``max_trusted``
+    documents that ``labels`` call good, chosen by hash of the id; without any,
+    the ratio is left out.  Null texts count as empty.
     """
-    trusted = staged(labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct(), "trusted")
+    good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    trusted = staged(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted), "trusted")
     ratios = [0.0] * buckets if trusted.isEmpty() else log_ratios(docs, trusted, buckets)
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
     full = measured(docs).withColumn("_buckets", _buckets(F.col("_hashes"), buckets))

@@ -101,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> tup
                          for t in texts], pa.list_(pa.list_(pa.int32())))
 
     # At most 2 * max_docs ids.
-    table = docs.join(F.broadcast(staged(sample, "training-ids")), F.col("doc_id") == F.col("_id")).select(
+    table = docs.select("doc_id", "text").join(F.broadcast(staged(sample, "training-ids")), F.col("doc_id") == F.col("_id")).select(
         F.col("toxic").cast("boolean").alias("toxic"), features("text").alias("f")).toArrow()
     toxic = table["toxic"].to_numpy()
     if len(set(toxic.tolist())) < 2:
