@@ -8,15 +8,17 @@ windows and counts are computed from per-character rows.
 
 from __future__ import annotations
 
-from itertools import count
+from bisect import bisect
+from itertools import accumulate
+from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cragweave.operators.joins import bounded_broadcast
 from cragweave.operators.ranking import global_prefix_sum
-from cragweave.sources.tables import materialize
 
 # Characters a usable name may hold besides ASCII letters, digits and spaces.
 NAME_PATTERN = r"^[A-Za-z0-9 !@#$%^&*_\-]+\z"
@@ -93,38 +95,40 @@ def next_char_counts(names: DataFrame, order: int = 3, temperature: float = 0.8)
             .withColumn("q", F.col("_s") / F.sum("_s").over(per)).drop("_s"))
 
 
+def _lookup(model: DataFrame) -> dict[str, tuple[list[float], str]]:
+    """Per context the running sums of ``q`` and the characters they belong to."""
+    rows = model.groupBy("context").agg(F.sort_array(F.collect_list(F.struct("next_char", "q"))).alias("d")).toArrow()
+    return {context: (list(accumulate(x["q"] for x in d)), "".join(x["next_char"] for x in d))
+            for context, d in zip(rows["context"].to_pylist(), rows["d"].to_pylist())}
+
+
 def sample_names(model: DataFrame, seeds: DataFrame, order: int = 3, salt: int = 0) -> DataFrame:
-    """Extend each seed ``(seed_id, text)`` one sampled character at a time.
+    """``(seed_id, name)``: each seed ``(seed_id, text)`` continued, one sampled character after the other.
 
-    A uniform number derived from a hash of (seed, step, salt) picks the
-    next character from the context's cumulative ``q``; a newline ends the
-    name.  Each step is a join with the model, until all names have ended.
+    The characters before select a context, and a random number, which
+    depends on the seed's id and ``salt`` only, picks the next character by
+    its ``q``; a newline or an unknown context ends the name.  The model is
+    sent to the executors: names are made of a few dozen characters, so the
+    number of contexts is bounded however many names it was learned from.
     """
-    dist = (model.groupBy("context")
-            .agg(F.sort_array(F.collect_list(F.struct("next_char", "q"))).alias("_d"))
-            .select("context", F.transform("_d", lambda d, i: F.struct(
-                d["next_char"].alias("c"),
-                F.aggregate(F.slice("_d", 1, i + 1), F.lit(0.0), lambda a, x: a + x["q"]).alias("cum")))
-                .alias("_cum")))
-    cur = seeds.select("seed_id", F.col("text"), F.lit(False).alias("_done"))
-    for step in count():
-        ctx = F.substring(F.concat(F.lit("\n" * order), F.col("text")), -order, order)
-        u = (F.abs(F.xxhash64("seed_id", F.lit(step), F.lit(salt))) % 1_000_000) / 1_000_000.0
-        stepped = (cur.withColumn("context", ctx).join(dist, "context", "left")
-                   .withColumn("_u", u)
-                   .withColumn("_pick", F.filter("_cum", lambda x: x["cum"] >= F.col("_u")))
-                   .withColumn("_c", F.coalesce(F.try_element_at("_pick", F.lit(1))["c"],
-                                                F.try_element_at("_cum", F.lit(-1))["c"], F.lit("\n"))))
-        cur = stepped.select(
-            "seed_id",
-            F.when(F.col("_done"), F.col("text")).otherwise(
-                F.when(F.col("_c") == "\n", F.col("text")).otherwise(F.concat("text", "_c"))).alias("text"),
-            (F.col("_done") | (F.col("_c") == "\n")).alias("_done"))
-        if step % 10 == 9:
-            cur = materialize(cur)
-            if cur.filter("not _done").isEmpty():
-                break
-    return cur.select("seed_id", F.col("text").alias("name"))
+    sent = model.sparkSession.sparkContext.broadcast(_lookup(model))
+
+    @F.arrow_udf("string")
+    def continued(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        out = []
+        for seed_id, text in zip(ids, texts):
+            draw = Random(f"{salt} {seed_id.as_py()}").random
+            name = "\n" * order + text.as_py()
+            while True:
+                upto, chars = sent.value.get(name[len(name) - order:], ((1.0,), "\n"))
+                char = chars[min(bisect(upto, draw() * upto[-1]), len(chars) - 1)]
+                if char == "\n":
+                    break
+                name += char
+            out.append(name[order:])
+        return pa.array(out, pa.string())
+
+    return seeds.select("seed_id", continued("seed_id", "text").alias("name"))
 
 
 def continue_seeds(model: DataFrame, seeds: DataFrame) -> DataFrame:
