@@ -18,17 +18,22 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 
 
 class WordIds(dict):
-    """64-bit ids of lower-cased words; words are separated by ASCII blanks."""
+    """64-bit ids of words, by their letters and digits alone, in either case; 0 for a word without any.
+
+    Words are separated by ASCII blanks.
+    """
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > CACHED_WORDS:
             self.clear()
-        n = self[word] = xxhash.xxh64_intdigest(word)
+        letters = "".join(filter(str.isalnum, word.decode("utf-8", "surrogatepass").casefold()))
+        n = self[word] = xxhash.xxh64_intdigest(letters.encode("utf-8", "surrogatepass")) if letters else 0
         return n
 
     def of(self, text: str | None) -> np.ndarray:
         found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+        ids = np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+        return ids[ids != 0]
 
 
 def grams(ids: np.ndarray, n: int = GRAM_WORDS) -> np.ndarray:
@@ -112,6 +117,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     one, 1 for a verbatim copy.  The best passage per document and item is returned from
     ``min_score`` on.  Items under four words, null and empty texts match
     nothing; repeated documents or items give one row per pair of ids.
+    Punctuation and case make no difference; ``first_word`` and ``n_words``
+    count words with a letter or digit.
     """
     ids = WordIds()
 

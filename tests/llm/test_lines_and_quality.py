@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
-from cragweave.llm import line_frequency, quality, toxicity
+from cragweave.llm import decontaminate, line_frequency, quality, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -96,3 +96,12 @@ def test_no_documents(spark):
     docs, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert line_frequency.drop_boilerplate(docs, count="cut").isEmpty()
     assert toxicity.toxicity_scores(docs, labels).isEmpty() and quality.quality_verdicts(docs, labels).isEmpty()
+
+
+def test_benchmark_items_are_found_without_their_punctuation(spark):
+    item = "Which of the following, according to the text, explains why the river froze?"
+    docs = {1: item, 2: item.replace(",", "").rstrip("?"), 3: " ".join("*" + w for w in item.upper().split()), 4: item.replace(" ", " - "),
+            5: "Which of the following birds sings at night in the garden?"}
+    found = decontaminate.find_leaks(spark.createDataFrame([(i, f"{_line(i)} {t} {_line(-i)}") for i, t in docs.items()], "doc_id long, text string"),
+                                     spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.score, r.first_word, r.n_words) for r in found} == {(i, 1.0, 10, 13) for i in (1, 2, 3, 4)}
