@@ -2,23 +2,24 @@
 
 The corpus is the sorted list of distinct cleaned names, read as one text
 with a newline after each name.  It is never assembled in one place: each
-name carries its start offset in that text (a distributed prefix sum), and
-windows and counts are computed from per-character rows.
+partition of the sorted names is a stretch of that text, and counts are
+computed from per-character rows.
 """
 
 from __future__ import annotations
 
 from bisect import bisect
+from collections.abc import Iterator
 from itertools import accumulate
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cragweave.operators.joins import bounded_broadcast
-from cragweave.operators.ranking import global_prefix_sum
+from cragweave.sources.tables import materialize
 
 # Characters a usable name may hold besides ASCII letters, digits and spaces.
 NAME_PATTERN = r"^[A-Za-z0-9 !@#$%^&*_\-]+\z"
@@ -57,24 +58,62 @@ def windows(names: DataFrame, vocab: DataFrame, length: int = 24, stride: int =
     ``shifted_targets`` the ids of the window moved on by one character
     (the preset of length 25 and stride 25 uses this form).
 
-    Each character at corpus position p belongs to the windows starting at
-    the stride multiples in [p - length, p]; it is sent to each of them and
-    every window collects its ``length + 1`` characters.
+    The names are sorted into ordered partitions, each a stretch of the
+    corpus.  Only the size of every stretch and its first characters are
+    gathered; with the characters that follow its own, each partition cuts the
+    windows that start in it by itself.
     """
-    starts = global_prefix_sum(names.withColumn("_len", F.length("name") + 1), [F.col("name")], "_len")
-    total = starts.select(F.sum("_len")).scalar()
-    chars = (name_chars(starts.select("name", "start"))
-             .join(starts.select("name", "start"), "name")
-             .select((F.col("start") + F.col("i")).alias("p"), "ch")
-             .join(bounded_broadcast(vocab.select(F.col("char").alias("ch"), "char_id")), "ch"))
-    first = F.greatest(F.lit(0), F.ceil((F.col("p") - length) / stride)).cast("bigint")
-    last = F.floor(F.col("p") / stride).cast("bigint")
-    member = chars.select("p", "char_id", F.explode(F.sequence(first, F.greatest(first, last))).alias("_w"))
-    member = member.filter((F.col("_w") * stride <= F.col("p")) & (F.col("_w") * stride + length + 1 <= total))
-    grouped = (member.groupBy("_w").agg(F.sort_array(F.collect_list(F.struct("p", "char_id"))).alias("_c"))
-               .select((F.col("_w") * stride).alias("offset"), F.transform("_c", lambda c: c["char_id"]).alias("_ids")))
-    target = F.slice("_ids", 2, length) if shifted_targets else F.element_at("_ids", length + 1)
-    return grouped.select("offset", F.slice("_ids", 1, length).alias("context"), target.alias("target"))
+    ordered = materialize(names.select("name").repartitionByRange("name").sortWithinPartitions("name"))
+    parts = ordered.select(F.spark_partition_id().alias("part"), "name")
+    text = lambda batch: "".join(name + "\n" for name in batch.column(1).to_pylist())
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size, head = None, 0, ""
+        for b in batches:
+            if b.num_rows:
+                part, own = b.column(0)[0].as_py(), text(b)
+                size, head = size + len(own), (head + own[:length + 1])[:length + 1]
+        if size:
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([size]), pa.array([head])],
+                                             names=["part", "size", "head"])
+
+    # One row per partition.
+    stretches = parts.mapInArrow(measured, "part int, size long, head string").orderBy("part").collect()
+    starts = dict(zip((r["part"] for r in stretches), accumulate((r["size"] for r in stretches), initial=0)))
+    after, follows = "", {}
+    for r in reversed(stretches):
+        follows[r["part"]] = after
+        after = (r["head"] + after)[:length + 1]
+    ids = {r["char"]: r["char_id"] for r in vocab.select("char", "char_id").collect()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, at, rest = None, 0, []
+
+        def complete(codes: list[int], own: int) -> pa.RecordBatch:
+            """The windows of ``codes``, which begin at ``at``, that start in the first ``own`` characters."""
+            first = -at % stride
+            rows = np.lib.stride_tricks.sliding_window_view(np.array(codes, np.int32), length + 1)[first:own:stride]
+            lists = lambda x: pa.FixedSizeListArray.from_arrays(np.ascontiguousarray(x).ravel(), length).cast(pa.list_(pa.int32()))
+            target = lists(rows[:, 1:]) if shifted_targets else pa.array(rows[:, -1])
+            return pa.RecordBatch.from_arrays([pa.array(at + first + stride * np.arange(len(rows))), lists(rows[:, :-1]), target],
+                                              names=["offset", "context", "target"])
+
+        for b in batches:
+            if b.num_rows:
+                if part is None:
+                    part = b.column(0)[0].as_py()
+                    at = starts[part]
+                codes = rest + [ids[c] for c in text(b)]
+                own = max(0, len(codes) - length)
+                if own:
+                    yield complete(codes, own)
+                at, rest = at + own, codes[own:]
+        codes = rest + [ids[c] for c in follows.get(part, "")]
+        if len(codes) > length:
+            yield complete(codes, len(rest))
+
+    target = "array<int>" if shifted_targets else "int"
+    return parts.mapInArrow(cut, f"offset long, context array<int>, target {target}")
 
 
 def next_char_counts(names: DataFrame, order: int = 3, temperature: float = 0.8) -> DataFrame:
