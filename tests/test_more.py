@@ -259,7 +259,7 @@ def blended_by_join(spark, base_dir):
     from cragweave.plans.catalog import scored_rows
     q = S.search_requests(spark, base_dir)
     rows = scored_rows(spark, base_dir).filter(F.col("starvotes") > 5).select("href", "grade", "staraverage")
-    sparse = S._sparse(spark, base_dir).select("query_id", "href", F.col("score").alias("_text"))
+    sparse = S.sparse_search(spark, base_dir).select("query_id", "href", F.col("score").alias("_text"))
     has_terms = sparse.groupBy("query_id").agg(F.max(F.col("_text").isNotNull()).alias("_ok"))
     pairs = (rows.crossJoin(q.select("query_id", "ideal"))
              .join(sparse, ["query_id", "href"], "left")
