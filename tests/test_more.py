@@ -288,7 +288,7 @@ def test_artifact_counts_equal_their_queries(spark, small_dir, scratch_dir):
 def test_answer_chunks_do_not_change_results():
     import pandas as pd
 
-    from cragweave.operators.search import _block_answers
+    from cragweave.operators.search import _cell_answers
     rng = np.random.default_rng(7)
     docs = pd.DataFrame({"href": [str(i) for i in range(30)],
                          "t_idx": [list(rng.choice(6, 2, replace=False)) for _ in range(30)],
@@ -298,8 +298,8 @@ def test_answer_chunks_do_not_change_results():
     queries = pd.DataFrame({"query_id": range(10), "q_idx": [[i % 6] for i in range(10)],
                             "q_w": [[1.0]] * 10, "ideal": rng.random(10), "raw_max": [1.0] * 10,
                             "states": [["A"] if i == 3 else None for i in range(10)]})
-    one = _block_answers(6, 4, False, chunk=100)(docs, queries)
-    many = _block_answers(6, 4, False, chunk=3)(docs, queries)
+    one = _cell_answers(4, chunk=100)(docs, queries)
+    many = _cell_answers(4, chunk=3)(docs, queries)
     key = ["query_id", "href"]
     assert one.sort_values(key).reset_index(drop=True).equals(many.sort_values(key).reset_index(drop=True))
     assert set(one[one.query_id == 3].href.astype(int) % 2) == {1}
