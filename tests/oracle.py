@@ -30,6 +30,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
