@@ -163,70 +163,36 @@ def _matrix(col, dim: int | None = None):
 
 
 def _block_scorer(weights: dict[str, float], digits: int, chunk: int = 256):
-    """A cogroup function scoring one block of candidates against all origins.
+    """A cogroup function scoring one cell of candidates and origins.
 
-    Each origin keeps its rows whose 9-place rounded sum is at least its
-    ``_keep``-th best in the block, so ties at the cut all survive and the
-    final ranking by (sum, href) is exact.
+    Each origin keeps its rows whose rounded sum is at least its ``_keep``-th
+    best in the cell, so ties at the cut all survive and the final ranking by
+    (sum, href) is exact.  Blocks of similar candidates that cannot reach
+    that are never scored.
     """
     import numpy as np
     import pandas as pd
 
+    from cragweave.operators.candidates import CLOSE, OWN, CandidateBlocks
+
     def score(cands: pd.DataFrame, origins: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"origin_href": pd.Series([], dtype=object),
-                              "href": pd.Series([], dtype=object),
-                              "sum": pd.Series([], dtype=float)})
         if cands.empty or origins.empty:
-            return empty
-        cv = _matrix(cands["vec"])
-        cn = np.sqrt((cv * cv).sum(axis=1))
-        ov = _matrix(origins["o_vec"], cv.shape[1])
-        on = np.sqrt((ov * ov).sum(axis=1))
-        cnum = {c: cands[c].to_numpy(dtype=float, na_value=np.nan) for c in
-                ["feet", "pitches", "grade", "stars", "votes", *RECOMMENDER_FLAGS] if c in cands}
-        hrefs = cands["href"].to_numpy(dtype=object)
-        oids = origins["origin_href"].to_numpy(dtype=object)
-        out_o, out_h, out_s = [], [], []
+            return pd.DataFrame(columns=["origin_href", "href", "sum"])
+        number = lambda column: column.to_numpy(dtype=float, na_value=np.nan)
+        names = [c for c in [*CLOSE, *OWN, *RECOMMENDER_FLAGS] if c in cands]
+        vectors = _matrix(cands["vec"])
+        blocks = CandidateBlocks(vectors, {c: number(cands[c]) for c in names}, RECOMMENDER_FLAGS)
+        hrefs, parts = cands["href"].to_numpy(dtype=object), []
         for s in range(0, len(origins), chunk):
-            o = origins.iloc[s:s + chunk]
-            on_ = on[s:s + chunk]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cos = (ov[s:s + chunk] @ cv.T) / (on_[:, None] * cn[None, :])
-            cos = np.where((on_[:, None] == 0) | (cn[None, :] == 0), 0.0, cos)
-            terms = {"description": cos, "text": cos}
-            for c in ["feet", "pitches", "grade"]:
-                if c in cnum:
-                    oc = o[f"o_{c}"].to_numpy(dtype=float, na_value=np.nan)
-                    terms[c] = 1.0 - np.abs(oc[:, None] - cnum[c][None, :])
-            for c in ["stars", "votes"]:
-                if c in cnum:
-                    terms[c] = np.broadcast_to(cnum[c][None, :], cos.shape)
-            for f in RECOMMENDER_FLAGS:
-                if f in cnum:
-                    of = o[f"o_{f}"].to_numpy(dtype=float, na_value=np.nan)
-                    terms[f] = of[:, None] * cnum[f][None, :]
+            part = origins.iloc[s:s + chunk]
+            values = {c: number(part[f"o_{c}"]) for c in names}
             if "overlap" in weights:
-                shared = sum(o[f"o_{f}"].to_numpy(dtype=float)[:, None] * cnum[f][None, :]
-                             for f in RECOMMENDER_FLAGS)
-                omax = o["_omax"].to_numpy(dtype=float)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    terms["overlap"] = np.where(omax[:, None] > 0, shared / omax[:, None], np.nan)
-            total = np.zeros_like(cos)
-            for name, w in weights.items():
-                total += np.nan_to_num(terms[name] * float(w), nan=0.0)
-            rounded = np.round(total, digits)
-            n = rounded.shape[1]
-            keep = np.minimum(o["_keep"].to_numpy(dtype=int), n)
-            desc = -np.sort(-rounded, axis=1)
-            thr = desc[np.arange(len(keep)), keep - 1]
-            oi, ci = np.nonzero(rounded >= thr[:, None])
-            out_o.append(oids[s + oi])
-            out_h.append(hrefs[ci])
-            out_s.append(total[oi, ci])
-        if not out_o:
-            return empty
-        return pd.DataFrame({"origin_href": np.concatenate(out_o), "href": np.concatenate(out_h),
-                             "sum": np.concatenate(out_s).astype(float)})
+                values["_omax"] = number(part["_omax"])
+            o, c, total, _ = blocks.best(weights, _matrix(part["o_vec"], vectors.shape[1]), values,
+                                         part["_keep"].to_numpy(dtype=int), digits)
+            parts.append(pd.DataFrame({"origin_href": part["origin_href"].to_numpy(dtype=object)[o], "href": hrefs[c],
+                                       "sum": total}))
+        return pd.concat(parts, ignore_index=True)
 
     return score
 
@@ -237,8 +203,8 @@ def block_top_k(features: DataFrame, origins: DataFrame, weights: dict[str, floa
     ``origins`` holds ``origin_href``, ``_keep`` and the ``o_<feature>``
     columns (plus ``_omax`` when the weights use style overlap).  Candidates
     and origins meet in the bounded cells of a grid; each cell is
-    scored in NumPy with one matrix product per chunk of origins and keeps
-    only its per-origin best rows, so at most origins x blocks x keep rows
+    scored in NumPy, without the blocks of similar candidates that cannot be among
+    an origin's best, and keeps only its per-origin best rows, so at most origins x blocks x keep rows
     (plus exact ties) reach the final ranking window.
     """
     cand_cols = ["href", "vec"] + [c for c in ["feet", "pitches", "grade", "stars", "votes",
