@@ -136,7 +136,8 @@ def mix(docs: DataFrame, weights: list[int], block_words: int = BLOCK_WORDS, max
                   .withColumn("quota", F.round(F.col("target") / F.col("source_size") * F.col("n_blocks")).cast("long")))
     slots = _slots(staged(per_source.select("source_id", "n_blocks", "quota"), "quotas"), seed)
     shown = slots.withColumn("block", _permuted(F.col("slot"), F.col("n_blocks"), F.col("source_id"), seed))
-    plan = shown.join(blocks, ["source_id", "block"]).select(
+    # Both sides grow with the corpus, so neither may be broadcast, however small its estimate.
+    plan = shown.join(blocks.hint("merge"), ["source_id", "block"]).select(
         "shard", "slot", "source_id", "row", "first_word", "n_words")
     return known, plan
 
@@ -145,7 +146,7 @@ def mixture_report(docs: DataFrame, weights: list[int] | None = None) -> DataFra
     """``(doc_id, size, source_size, target, taken)``: how many words of each document the mixture takes."""
     known, plan = mix(docs, weights or [1, 2, 3])
     taken = plan.groupBy("row").agg(F.sum("n_words").alias("taken"))
-    return known.join(taken, "row", "left").select(
+    return known.join(taken.hint("merge"), "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
