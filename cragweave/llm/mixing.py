@@ -60,7 +60,8 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     at = F.floor(F.col("start") / block_words)
     pieces = laid.withColumn("k", F.explode(F.sequence(at, F.floor((F.col("end") - 1) / block_words))))
     low = F.greatest("start", F.col("k") * block_words)
-    return (pieces.join(per_pack, ["source_id", "pack"])
+    # One row per pack; the pieces are many more than Spark expects of a table that is unfolded.
+    return (pieces.join(F.broadcast(per_pack), ["source_id", "pack"])
             .select("source_id", (F.col("first_block") + F.col("k")).alias("block"), "row",
                     (low - F.col("start")).alias("first_word"),
                     (F.least("end", (F.col("k") + 1) * block_words) - low).alias("n_words")))
@@ -85,7 +86,7 @@ def _slots(targets: DataFrame, seed: int) -> DataFrame:
               .select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("shard")))
     drawn = staged(shards.select("shard", F.explode(F.sequence(F.lit(1), F.lit(SHARD_BLOCKS))).alias("i"))
                    .withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), "shard", "i"), F.lit(TICKETS)))
-                   .join(tickets, "ticket").groupBy("shard", "source_id").agg(F.count(F.lit(1)).alias("n"))
+                   .join(F.broadcast(tickets), "ticket").groupBy("shard", "source_id").agg(F.count(F.lit(1)).alias("n"))
                    .withColumn("stretch", F.floor(F.col("shard") / STRETCH_SHARDS)), "draws")
     # Running sums within stretches of shards and over the stretches, so that
     # no task goes through all shards.
@@ -93,13 +94,13 @@ def _slots(targets: DataFrame, seed: int) -> DataFrame:
     ahead = F.sum("all").over(Window.partitionBy("source_id").orderBy("stretch")) - F.col("all")
     running = F.sum("n").over(Window.partitionBy("source_id", "stretch").orderBy("shard"))
     spans = (drawn.withColumn("running", running)
-             .join(stretches.select("source_id", "stretch", ahead.alias("ahead")), ["source_id", "stretch"])
+             .join(F.broadcast(stretches.select("source_id", "stretch", ahead.alias("ahead"))), ["source_id", "stretch"])
              .withColumn("to", F.col("ahead") + F.col("running")).withColumn("from", F.col("to") - F.col("n")))
     drawn_all = stretches.groupBy("source_id").agg(F.sum("all").alias("from"))
     short = (targets.join(drawn_all, "source_id", "left").withColumn("from", F.coalesce("from", F.lit(0)))
              .select(F.lit(None).cast("long").alias("shard"), "source_id", "from", F.col("quota").alias("to")))
     every_span = spans.select("shard", "source_id", "from", "to").unionByName(short)
-    return (every_span.join(targets.select("source_id", "quota", "n_blocks"), "source_id")
+    return (every_span.join(F.broadcast(targets.select("source_id", "quota", "n_blocks")), "source_id")
             .withColumn("to", F.least("to", "quota")).filter("from < to")
             .select("shard", "source_id", "n_blocks", F.explode(F.sequence("from", F.col("to") - 1)).alias("slot"))
             .withColumn("shard", F.coalesce("shard", -1 - F.floor(F.col("slot") / SHARD_BLOCKS))))
@@ -128,7 +129,7 @@ def mix(docs: DataFrame, weights: list[int], block_words: int = BLOCK_WORDS, max
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = staged(docs.select("doc_id", "source", size.alias("size"), F.monotonically_increasing_id().alias("row")),
                    "sizes")
-    targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "_source")
+    targets = staged(source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "_source"), "targets")
     known = staged(sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source"), "known")
     blocks = staged(_blocks(known, block_words), "blocks")
     per_source = (blocks.groupBy("source_id").agg((F.max("block") + 1).alias("n_blocks"))
