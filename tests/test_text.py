@@ -88,3 +88,13 @@ def test_cooccurrence_matches_brute_force(spark):
                               "href string, term string, weight double")
     got = {(r.term_a, r.term_b): r.value for r in text.cooccurrence(w).collect()}
     assert got == pytest.approx({("a", "a"): -(0.36 + 1.0), ("a", "b"): -0.48, ("b", "b"): -0.64})
+
+
+def test_terms_are_counted_within_their_row(spark):
+    docs = spark.createDataFrame([("1", "to be or not to be"), ("2", None), ("3", ""), (None, "One one ONE"), ("5", "a b")],
+                                 "href string, description string")
+    counts = text.term_counts(docs)
+    assert "Aggregate" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.href, r.term, r.n) for r in counts.collect()} == {
+        ("1", "to", 2), ("1", "be", 2), ("1", "or", 1), ("1", "not", 1), ("1", "to be", 2), ("1", "be or", 1), ("1", "or not", 1),
+        ("1", "not to", 1), (None, "one", 3), (None, "one one", 2)}
