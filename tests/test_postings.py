@@ -1,8 +1,10 @@
 """The inverted index in blocks against dense products."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from cragweave.operators import joins
 from cragweave.operators.postings import BlockIndex, QueryTerms, best_documents, largest_products
 
 TERMS = 40
@@ -55,3 +57,10 @@ def test_most_pairs_are_never_scored():
 def test_empty_index():
     index = BlockIndex([], [])
     assert list(largest_products(index, QueryTerms([[1]], [[1.0]]))) == [0.0]
+
+
+def test_groups_that_return_every_pair_stay_small(spark):
+    rows, queries = spark.range(20000).withColumnRenamed("id", "href"), spark.range(2000).withColumnRenamed("id", "query_id")
+    pairs = joins.scoring_grid(rows, "href", queries, "query_id", every_pair=True).applyInPandas(
+        lambda a, b: pd.DataFrame({"n": [len(a) * len(b)]}), "n long").collect()
+    assert sum(r.n for r in pairs) == 20000 * 2000 and max(r.n for r in pairs) < 1_500_000
