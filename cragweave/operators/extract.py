@@ -8,11 +8,14 @@ parts) is Spark expressions on those fragments.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cragweave.functions.html import FRAGMENT_SCHEMA
+from cragweave.functions.html import FRAGMENT_SCHEMA, fragments
 from cragweave.functions.parsing import ascii_nickname
 
 NBSP = "\u00a0"
@@ -47,21 +50,25 @@ def latest_good(pages: DataFrame, *then: Column) -> DataFrame:
             .filter("_rn = 1").drop("_rn"))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """``(href, fetched_at, <fragments>)``: one parse per page, in Arrow batches."""
-    import pandas as pd
+# Fragments take many times the room of their page, so few pages are held at a time.
+PAGES_AT_ONCE = 200
 
-    from cragweave.functions.html import fragments
 
-    def run(batches):
-        for pdf in batches:
-            out = pd.DataFrame([fragments(h) for h in pdf["html"]])
-            out.insert(0, "href", pdf["href"].to_numpy())
-            out.insert(1, "fetched_at", pdf["fetched_at"].to_numpy())
+def page_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The fragments of every page, in tables of at most ``PAGES_AT_ONCE`` rows."""
+    for whole in batches:
+        for start in range(0, len(whole), PAGES_AT_ONCE):
+            pages = whole.iloc[start:start + PAGES_AT_ONCE]
+            out = pd.DataFrame([fragments(h) for h in pages["html"]])
+            out.insert(0, "href", pages["href"].to_numpy())
+            out.insert(1, "fetched_at", pages["fetched_at"].to_numpy())
             yield out
 
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """``(href, fetched_at, <fragments>)``: one parse per page, a bounded number of pages at a time."""
     return pages.select("href", "fetched_at", "html").mapInPandas(
-        run, "href string, fetched_at timestamp, " + FRAGMENT_SCHEMA)
+        page_fragments, "href string, fetched_at timestamp, " + FRAGMENT_SCHEMA)
 
 
 def page_kind() -> Column:
