@@ -98,3 +98,14 @@ def test_terms_are_counted_within_their_row(spark):
     assert {(r.href, r.term, r.n) for r in counts.collect()} == {
         ("1", "to", 2), ("1", "be", 2), ("1", "or", 1), ("1", "not", 1), ("1", "to be", 2), ("1", "be or", 1), ("1", "or not", 1),
         ("1", "not to", 1), (None, "one", 3), (None, "one one", 2)}
+
+
+def test_terms_are_weighted_and_paired_within_their_row(spark, three_docs):
+    docs, vocab = three_docs
+    weights = text.document_weights(text.document_terms(docs), vocab, row_count(docs), sublinear=True)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(step in plan(text.by_term(weights)) for step in ["Window", "Aggregate", "Join"])
+    assert "Join" not in plan(text.cooccurrence(weights))
+    got = {r.href: {t.term: t.weight for t in r.terms} for r in weights.collect()}
+    assert got["1"] == pytest.approx({"crack": 0.789807, "roof": 0.613356}, abs=1e-6)
+    assert got["3"] == {}
