@@ -109,3 +109,16 @@ def test_terms_are_weighted_and_paired_within_their_row(spark, three_docs):
     got = {r.href: {t.term: t.weight for t in r.terms} for r in weights.collect()}
     assert got["1"] == pytest.approx({"crack": 0.789807, "roof": 0.613356}, abs=1e-6)
     assert got["3"] == {}
+
+
+def test_blending_shuffles_rows_and_not_terms(spark, three_docs):
+    docs, vocab = three_docs
+    weights = text.document_weights(text.document_terms(docs), vocab, row_count(docs))
+    parents = spark.createDataFrame([("1", None), ("2", "1"), ("3", "1")], "href string, parent_href string")
+    blended = text.blend_sparse(weights, parents)
+    assert not any(step in blended._jdf.queryExecution().optimizedPlan().toString() for step in ["Window", "Aggregate", "Union"])
+    got = {(r.href, r.term): r.weight for r in blended.collect()}
+    own = {(r.href, r.term): r.weight for r in text.by_term(weights).collect()}
+    # a row without terms of its own has its parent's, one without a parent keeps its own
+    assert {t: w for (h, t), w in got.items() if h == "3"} == pytest.approx({t: w for (h, t), w in own.items() if h == "1"})
+    assert {t: w for (h, t), w in got.items() if h == "1"} == pytest.approx({t: w for (h, t), w in own.items() if h == "1"})
