@@ -318,3 +318,18 @@ def test_odd_name_seeds(spark):
     found = sequences.continue_seeds(model, spark.createDataFrame(list(seeds.items()), "seed_id long, seed string"))
     assert dict(map(tuple, found.collect())) == {1: "red rock", 2: "red rock", 3: "red rock", 4: "r\u00e9ed rock", 5: "zzz",
                                                  6: "red rock", 7: "red rock"}
+
+
+def test_search_tables_share_one_catalog(spark, small_dir, scratch_dir, monkeypatch):
+    from cragweave.operators import text
+    from cragweave.plans import catalog, publish
+    calls = []
+    for module, name in [(catalog, "catalog"), (text, "document_weights")]:
+        made = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, made=made, name=name, **k: calls.append(name) or made(*a, **k))
+    path = scratch_dir + "/art"
+    publish.publish_artifacts(spark, small_dir, path)
+    assert sorted(calls) == ["catalog", "document_weights"]
+    stored = spark.read.parquet(f"{path}/v*/cast_catalog")
+    want = catalog.catalog(spark, small_dir).select(*stored.columns)
+    assert stored.count() == want.count() and not stored.exceptAll(want).count()
