@@ -3,11 +3,15 @@
 The model is a hashed maximum-entropy model.  The previous word and the one
 before it, skipping one, each select a row of weights in a table of fixed
 size.  A word's probability is that of its class times that within the class,
-so each step weighs a few dozen choices, not the whole vocabulary.
+so each step weighs a few dozen choices, not the whole vocabulary.  The most
+frequent words have a place of their own.  All others, however many, are dealt
+into groups by a checksum: context foretells the group in the same way, and
+counts tell its words apart.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,11 +27,13 @@ from cragweave.llm.common import discard, read, staged
 
 FOLDS, HELD_FOLD = 7, 2
 CLASSES = MEMBERS = 32
+GROUPS = FIRST_GROUP = CLASSES * MEMBERS
 ROW_BITS = 14
 ROUNDS = 6
 RATE, CAUTION = 0.7, 3.0
 FREQUENT_WORDS = 1 << 18
 COUNTED_AT_ONCE = 300_000
+LEARNED_AT_ONCE = 1 << 20
 POSITIONS, ROWS_AT_ONCE = 1 << 14, 64
 LONG_WORD = 40
 END = b""
@@ -78,7 +84,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class Vocabulary(NamedTuple):
     """Frequent words with their training counts; the first of them have an id in the model, from 1 on.
 
-    All other words share the id 0, and their counts tell them apart.
+    The id of any other word is that of its group.  ``groups`` says what the
+    words of each come to: their occurrences, their number, and one for the unknown.
     """
 
     words: list[bytes]
@@ -86,11 +93,11 @@ class Vocabulary(NamedTuple):
     n_model: int
     total: int
     distinct: int
+    groups: np.ndarray = np.ones(GROUPS, np.int64)
 
-    def other(self) -> int:
-        """The divisor of words without an id: their occurrences, their number, and one for the unknown."""
-        mine = self.counts[:self.n_model]
-        return self.total - int(mine.sum()) + self.distinct - int((mine > 0).sum()) + 1
+
+def _group(word: bytes) -> int:
+    return zlib.crc32(word) % GROUPS
 
 
 def vocabulary(counts: DataFrame, most: int = FREQUENT_WORDS) -> Vocabulary:
@@ -98,7 +105,10 @@ def vocabulary(counts: DataFrame, most: int = FREQUENT_WORDS) -> Vocabulary:
 
     Words are taken by levels of frequency, a few hundred in all, so that no task ranks the whole vocabulary.
     """
-    sums = counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    groups, total, distinct = np.ones(GROUPS, np.int64), 0, 0
+    for r in counts.groupBy((F.crc32("word") % GROUPS).alias("at")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("words")).collect():
+        groups[r["at"]] += r["n"] + r["words"]
+        total, distinct = total + r["n"], distinct + r["words"]
     level = F.floor(F.log2("n_all") * 16)
     lowest, taken = None, 0
     for r in counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("level")).collect():
@@ -109,7 +119,9 @@ def vocabulary(counts: DataFrame, most: int = FREQUENT_WORDS) -> Vocabulary:
     top = counts.filter(level >= F.lit(lowest)).orderBy(F.desc("n"), "word").toArrow()
     n = top["n"].to_numpy()
     n_model = min(int((n > 0).sum()), CLASSES * MEMBERS - 1)
-    return Vocabulary(top["word"].to_pylist(), n, n_model, sums[0] or 0, sums[1] or 0)
+    words = top["word"].to_pylist()
+    np.subtract.at(groups, np.array([_group(w) for w in words[:n_model]], int), n[:n_model] + 1)
+    return Vocabulary(words, n, n_model, total, distinct, groups)
 
 
 def encoded(docs: DataFrame, words: Vocabulary) -> DataFrame:
@@ -117,14 +129,14 @@ def encoded(docs: DataFrame, words: Vocabulary) -> DataFrame:
     two bytes each, and what its frequent words come to; ``rest`` lists the others, and ``times`` their numbers.
 
     ``known`` counts tokens seen in training, ``logs`` adds up log10(count + 1),
-    ``other_logs`` the same over words without an id, which are ``n_other``.
+    ``other_logs`` the same over words of the groups, less log10 of what their group comes to.
     """
     sent = docs.sparkSession.sparkContext.broadcast(words)
-    fields = ("n_tokens long, known long, logs double, n_other long, other_logs double, ids binary, "
+    fields = ("n_tokens long, known long, logs double, other_logs double, ids binary, "
               "rest array<binary>, times array<long>")
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), StructField("held_out", docs.schema["held_out"].dataType),
                          *StructType.fromDDL(fields)])
-    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64(), pa.binary(),
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(),
              pa.list_(pa.binary()), pa.list_(pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,19 +147,24 @@ def encoded(docs: DataFrame, words: Vocabulary) -> DataFrame:
         known = np.append(vocab.counts > 0, False)
         ids = np.zeros(len(logs), np.uint16)
         ids[:vocab.n_model] = np.arange(1, vocab.n_model + 1)
+        ids[vocab.n_model:-1] = [FIRST_GROUP + _group(w) for w in vocab.words[vocab.n_model:]]
+        sizes = np.log10(vocab.groups)
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch, rows = whole.slice(start, ROWS_AT_ONCE), []
                 for text in batch.column(2):
                     found = tokens(text.as_py())
                     at = np.array([place.get(w, -1) for w in found])
-                    rest = Counter([found[i] for i in np.flatnonzero(at < 0).tolist()])
-                    if any(len(w) > LONG_WORD for w in rest):
+                    missing = np.flatnonzero(at < 0)
+                    if any(len(found[i]) > LONG_WORD for i in missing.tolist()):
                         found = list(map(_key, found))
                         at = np.array([place.get(w, -1) for w in found])
-                        rest = Counter([found[i] for i in np.flatnonzero(at < 0).tolist()])
-                    coded, log = ids[at], logs[at]
-                    rows.append((len(at), int(known[at].sum()), log.sum(), int((coded == 0).sum()), log[coded == 0].sum(),
+                        missing = np.flatnonzero(at < 0)
+                    others = [found[i] for i in missing.tolist()]
+                    rest, coded, log = Counter(others), ids[at], logs[at]
+                    coded[missing] = [FIRST_GROUP + _group(w) for w in others]
+                    grouped = coded >= FIRST_GROUP
+                    rows.append((len(at), int(known[at].sum()), log.sum(), (log[grouped] - sizes[coded[grouped] - FIRST_GROUP]).sum(),
                                  coded.tobytes(), list(rest), list(rest.values())))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
                                                   *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))], names=schema.names)
@@ -169,6 +186,11 @@ class Model(NamedTuple):
         n = np.full(CLASSES * MEMBERS, 0.0)
         n[0] = words.total - words.counts[:words.n_model].sum() + 1
         n[1:words.n_model + 1] = words.counts[:words.n_model] + 1
+        return Model.shares(n)
+
+    @staticmethod
+    def shares(n: np.ndarray) -> Model:
+        """Without context, for choices that come up ``n`` times."""
         n = n.reshape(CLASSES, MEMBERS)
         with np.errstate(divide="ignore", invalid="ignore"):
             classes, members = np.log(n.sum(1) / n.sum()), np.log(n / n.sum(1, keepdims=True))
@@ -194,6 +216,17 @@ class Model(NamedTuple):
             yield rows, p, choice
 
 
+def _choices(models: list[Model], contexts: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, tuple]]:
+    """The steps of the first model at all positions, where all groups share the id 0,
+    then those of the second, which tells groups apart, at the positions of their words."""
+    grouped = ids >= FIRST_GROUP
+    for step in models[0].steps(contexts, np.where(grouped, 0, ids)):
+        yield np.arange(len(ids)), step
+    if grouped.any():
+        for step in models[1].steps(contexts[:, grouped], ids[grouped] - FIRST_GROUP):
+            yield np.flatnonzero(grouped), step
+
+
 def _positions(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens of some documents: their two contexts, their ids, and where each document starts."""
     parts = ids.to_pylist()
@@ -213,28 +246,28 @@ def _slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
             yield batch, _positions(batch.column(column))
 
 
-def gradient(texts: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
+def gradient(texts: DataFrame, models: list[Model]) -> tuple[np.ndarray, np.ndarray]:
     """``(slopes, uses)``: how the weights should change for the tokens of ``texts (ids)``, and how often each row was used.
 
-    The rows of the class table come first.  Every task adds up its own
+    The rows of the class table come first, those of the first model before the second's.  Every task adds up its own
     tokens and sends each row once, in whole units, so that the sums do not
     depend on the order in which tasks end.
     """
     width = max(CLASSES, MEMBERS)
     names = ["row", "uses", *(f"g{i}" for i in range(width))]
-    sent = texts.sparkSession.sparkContext.broadcast(model.odds())
+    sent, n_rows = texts.sparkSession.sparkContext.broadcast([m.odds() for m in models]), 2 * len(models) << ROW_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slopes, uses = np.zeros((2 << ROW_BITS, width)), np.zeros(2 << ROW_BITS, np.int64)
+        slopes, uses = np.zeros((n_rows, width)), np.zeros(n_rows, np.int64)
         for _, (contexts, ids, _) in _slices(batches, 0):
             for i in range(0, len(ids), POSITIONS):
                 part = ids[i:i + POSITIONS]
-                for k, (rows, p, choice) in enumerate(sent.value.steps(contexts[:, i:i + POSITIONS], part)):
-                    p[np.arange(len(part)), choice] -= 1
+                for k, (_, (rows, p, choice)) in enumerate(_choices(sent.value, contexts[:, i:i + POSITIONS], part)):
+                    p[np.arange(len(p)), choice] -= 1
                     order = np.argsort(rows.ravel(), kind="stable")
                     row = rows.ravel()[order].astype(np.int64) + (k << ROW_BITS)
                     first = np.flatnonzero(np.diff(row, prepend=-1))
-                    slopes[row[first], :p.shape[1]] += np.add.reduceat(p[order % len(part)], first, axis=0)
+                    slopes[row[first], :p.shape[1]] += np.add.reduceat(p[order % len(p)], first, axis=0)
                     uses[row[first]] += np.diff(first, append=len(row))
         row = np.flatnonzero(uses)
         units = np.rint(slopes[row] * UNIT).astype(np.int64)
@@ -245,7 +278,7 @@ def gradient(texts: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
     table = sums.toArrow()
     discard(sums)
     sent.destroy()
-    slopes, uses = np.zeros((2 << ROW_BITS, width)), np.zeros(2 << ROW_BITS)
+    slopes, uses = np.zeros((n_rows, width)), np.zeros(n_rows)
     at = table["row"].to_numpy()
     uses[at] = table["uses"].to_numpy()
     for i in range(width):
@@ -253,24 +286,25 @@ def gradient(texts: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
     return slopes, uses
 
 
-def train(texts: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Model:
-    """Learn from every token of ``texts (row, ids)``, a part of the rows each round.
+def train(texts: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> list[Model]:
+    """Learn from every token of ``texts (row, ids)``, a part of the rows each round: a model of the words, and one of the groups.
 
     A weight moves along its slope, measured against how often its row was
     used and its word is common, so by ``RATE`` at most.
     """
-    model = Model.of(words)
-    # A round reads a part of the rows, so it needs as many fewer tasks, each of which sends one set of sums.
+    models = [Model.of(words), Model.shares(words.groups.astype(float))]
+    # A round reads a part of the rows, so it needs as many fewer tasks.  Each sends one set of sums, which a few tokens are not worth.
     tasks = max(texts.rdd.getNumPartitions() // rounds, texts.sparkSession.sparkContext.defaultParallelism)
-    shares = np.exp(model.bias[0]), np.exp(model.bias[0]) @ np.exp(model.bias[1])
+    tasks = min(tasks, words.total // (rounds * LEARNED_AT_ONCE) + 1)
     for k in range(rounds):
-        slopes, uses = gradient(texts.filter(F.pmod(F.xxhash64("row"), F.lit(rounds)) == k).coalesce(tasks), model)
-        tables = []
-        for table, share, g, n in zip(model[:2], shares, np.split(slopes, 2), np.split(uses, 2)):
-            g = g[:, :table.shape[1]]
-            tables.append((table - RATE * g / (n[:, None] * share + np.abs(g) + CAUTION)).astype(np.float32))
-        model = Model(*tables, model.bias)
-    return model
+        sums = gradient(texts.filter(F.pmod(F.xxhash64("row"), F.lit(rounds)) == k).coalesce(tasks), models)
+        for j, (model, *of_model) in enumerate(zip(models, *(np.split(x, len(models)) for x in sums))):
+            shares, tables = (np.exp(model.bias[0]), np.exp(model.bias[0]) @ np.exp(model.bias[1])), []
+            for table, share, g, n in zip(model[:2], shares, *(np.split(x, 2) for x in of_model)):
+                g = g[:, :table.shape[1]]
+                tables.append((table - RATE * g / (n[:, None] * share + np.abs(g) + CAUTION)).astype(np.float32))
+            models[j] = Model(*tables, model.bias)
+    return models
 
 
 def log_probabilities(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -286,15 +320,16 @@ def log_probabilities(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     counts = staged(word_counts(marked), "word-counts")
     words = vocabulary(counts)
     texts = staged(encoded(marked, words).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
-    sent = docs.sparkSession.sparkContext.broadcast(train(texts.filter("not held_out"), words, rounds).odds())
+    models = train(texts.filter("not held_out"), words, rounds)
+    sent = docs.sparkSession.sparkContext.broadcast([m.odds() for m in models])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, (contexts, ids, starts) in _slices(batches, 1):
             logs = np.zeros(len(ids))
             for i in range(0, len(ids), POSITIONS):
                 part = ids[i:i + POSITIONS]
-                for _, p, choice in sent.value.steps(contexts[:, i:i + POSITIONS], part):
-                    logs[i:i + POSITIONS] += np.log10(np.maximum(p[np.arange(len(part)), choice], 1e-30))
+                for at, (_, p, choice) in _choices(sent.value, contexts[:, i:i + POSITIONS], part):
+                    logs[i + at] += np.log10(np.maximum(p[np.arange(len(p)), choice], 1e-30))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.add.reduceat(logs, starts))], names=["row", "model"])
 
     scored = texts.select("row", "ids").mapInArrow(run, "row long, model double")
@@ -305,12 +340,11 @@ def log_probabilities(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                                 F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more_known")))
     more = F.coalesce("more_logs", F.lit(0.0))
     size = float(np.log10(words.total + words.distinct + 1))
-    other = float(np.log10(words.other()))
     return (texts.drop("ids", "rest", "times").join(scored, "row").join(rare, "row", "left")
             .select("doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).cast("long").alias("n_known"),
                     F.lit(words.total).cast("long").alias("train_tokens"),
                     (F.col("logs") + more - F.col("n_tokens") * size).alias("base_score"),
-                    (F.col("model") + F.col("other_logs") + more - F.col("n_other") * other).alias("score")))
+                    (F.col("model") + F.col("other_logs") + more).alias("score")))
 
 
 def document_log_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

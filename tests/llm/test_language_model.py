@@ -53,6 +53,21 @@ def test_context_helps_on_held_out_texts(spark):
     assert score > 0.6 * base
 
 
+def test_context_foretells_words_beyond_the_frequent_ones(spark):
+    # 3,000 equally common words, more than have an id of their own, each always followed by the same one
+    follows = np.random.default_rng(5).permutation(3000)
+    rows = []
+    for i in range(4000):
+        at, text = i * 7 % 3000, []
+        for _ in range(40):
+            text.append(f"w{at}")
+            at = int(follows[at])
+        rows.append((i, " ".join(text)))
+    found = language_model.log_probabilities(spark.createDataFrame(rows, "doc_id long, text string")).filter("held_out")
+    base, score = found.selectExpr("sum(base_score)", "sum(score)").first()
+    assert score > 0.5 * base
+
+
 def test_probabilities_sum_to_one():
     words = language_model.Vocabulary([b"", b"a", b"b"], np.array([5, 4, 0]), 2, 12, 4)
     model = language_model.Model.of(words)
