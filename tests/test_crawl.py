@@ -49,6 +49,21 @@ def test_reachability_follows_long_chains_and_ends_on_rings(spark):
         (str(i), i + 1) for i in range(31)}
 
 
+def test_a_crawl_reads_its_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    links = [("destinations", "0"), *((str(i), str(i + 1)) for i in range(5))]
+    edges = spark.createDataFrame(links, "parent string, child string").mapInArrow(counted, "parent string, child string")
+    usable = spark.createDataFrame([(str(i),) for i in range(6)], "href string")
+    assert pages.reachable(edges, usable).count() == 7
+    assert read.value == len(links)
+
+
 def test_exported_documents_nest_every_listed_child(spark, small_dir):
     docs = tree_jobs.export_nested_json(spark, small_dir)
     nodes, rejected = trees.flatten_documents(docs, "root_href", "body")
